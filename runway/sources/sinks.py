@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,21 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     is the one the cluster names in ``spark.checkpoint.dir``; it must be set,
     because a machine-local folder would not survive a lost executor.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
+    return f"{checkpoint_dir(spark).rstrip('/')}/runway-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory (``spark.checkpoint.dir``).
+
+    A cluster must name a shared folder. Only a local-mode session, where
+    driver and executors share one machine, gets a fresh temporary folder
+    when none is set.
+    """
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return f"{base.rstrip('/')}/runway-{purpose}-{uuid.uuid4().hex[:12]}"
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        base = sc.getCheckpointDir()
+    return base
