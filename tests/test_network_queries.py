@@ -1,0 +1,23 @@
+"""Every route-network query against its DuckDB statement of the same result."""
+
+from __future__ import annotations
+
+import pytest
+
+from runway.queries import network as warehouse
+from tests.oracle import assert_same, duck
+
+PAIRS = sorted(
+    name for name in dir(warehouse)
+    if callable(getattr(warehouse, name, None)) and hasattr(warehouse, name.upper() + "_SQL"))
+
+
+@pytest.fixture(scope="module")
+def con(mid_dir):
+    return duck(mid_dir)
+
+
+@pytest.mark.parametrize("name", PAIRS)
+def test_matches_sql(spark, mid_dir, con, name):
+    df = getattr(warehouse, name)(spark, mid_dir)
+    assert_same(df, con, getattr(warehouse, name.upper() + "_SQL"))
