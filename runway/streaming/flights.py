@@ -1,0 +1,202 @@
+"""Structured Streaming jobs over landed flight files.
+
+Landed files arrive in a folder; the stream reads them in arrival order
+(``maxFilesPerTrigger`` files per micro-batch) and every job keeps its
+progress and state in a checkpoint location, so a stopped job restarted from
+the same checkpoint resumes without losing or repeating rows.
+
+* :func:`start_dedup_stream` drops re-delivered copies of a landed line. The
+  copies are identical, loaded_at included, so deduplicating on
+  (src_file, src_line, loaded_at) under a watermark on loaded_at lets Spark
+  evict old keys from state instead of keeping every line forever.
+* :func:`start_fact_stream` cleans deduplicated lines by the fact rules and
+  appends them to a Parquet sink.
+* :func:`start_hourly_departures` counts departures per origin and hour,
+  dropping rows that arrive more than a week behind the latest event time of
+  earlier files, and logs every dropped row to a side table.
+* :func:`start_daily_cancellations` keeps one state entry per flight and
+  emits count changes whenever a restated row replaces a flight's version.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from runway.plans.current import FLIGHT_KEY, keyed_versions
+from runway.plans.fact import CLEAN_COLUMNS, NOT_CANCELLED, clean_rows, has_delay_groups
+
+# How far behind the newest loaded_at a re-delivered copy may still arrive.
+DEDUP_DELAY = "30 days"
+# Lateness allowed for departure events behind the latest earlier event time.
+LATENESS = "7 days"
+
+
+def read_landed_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
+                       files_per_trigger: int = 1) -> DataFrame:
+    """Landed Parquet files as a stream, oldest file first."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(landing_dir))
+
+
+def dedup_landed_lines(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+    """Drop re-delivered copies of a (src_file, src_line).
+
+    Watermarks need a session-zone timestamp, so the landing time is also
+    carried as one for the duration of the deduplication.
+    """
+    return (stream.withColumn("_landed", F.col("loaded_at").cast("timestamp"))
+            .withWatermark("_landed", delay)
+            .dropDuplicates(["src_file", "src_line", "_landed"]).drop("_landed"))
+
+
+def _run(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    error = query.exception()
+    if error is not None:
+        raise error
+
+
+def start_dedup_stream(stream: DataFrame, sink_dir: str, checkpoint: str) -> None:
+    """Write one row per landed line to a Parquet sink; runs all available input."""
+    _run(dedup_landed_lines(stream).writeStream.format("parquet").outputMode("append")
+         .option("path", sink_dir).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+
+
+def start_fact_stream(stream: DataFrame, sink_dir: str, checkpoint: str) -> None:
+    """Append cleaned fact rows (without ids) to a Parquet sink."""
+    lines = dedup_landed_lines(stream).where(has_delay_groups())
+    cleaned = clean_rows(lines, keep=["src_file", "src_line"], strict_date=True)
+    _run(cleaned.select("src_file", "src_line", *CLEAN_COLUMNS).writeStream.format("parquet")
+         .outputMode("append").option("path", sink_dir).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+
+
+def event_time(date: F.Column, clock: F.Column) -> F.Column:
+    """Local timestamp of a date and an 'hh:mm' clock; NULL when either is NULL."""
+    return F.try_make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date),
+                                    F.substring(clock, 1, 2).cast("int"),
+                                    F.substring(clock, 4, 2).cast("int"), F.lit(0))
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def start_hourly_departures(stream: DataFrame, out_dir: str, checkpoint: str,
+                            lateness: str = LATENESS) -> None:
+    """Count departures per (origin, hour) and log late rows, one micro-batch at a time.
+
+    Each batch's output goes to ``counts/batch_id=N`` and ``late/batch_id=N``
+    and its greatest event time to ``maxes/batch_id=N``, each written with
+    overwrite, so a batch replayed after a failure rewrites the same files.
+    The lateness bound of batch N is the greatest event time of batches
+    before N minus ``lateness``.
+    """
+    lines = dedup_landed_lines(stream)
+    cleaned = clean_rows(lines, keep=["src_file", "src_line"], strict_date=False)
+    events = (cleaned.select("src_file", "src_line", F.col("Origin").alias("origin"),
+                             event_time(F.col("Flight_date"), F.col("CRS_DEP_time"))
+                             .alias("event_time"))
+              .where(F.col("event_time").isNotNull()))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        maxes = _read_or_none(spark, f"{out_dir}/maxes")
+        latest = None
+        if maxes is not None:
+            latest = maxes.where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
+        batch = batch.persist()
+        if latest is None:
+            kept, late = batch, batch.limit(0)
+            mark = F.lit(None).cast("timestamp_ntz")
+        else:
+            mark = F.lit(latest).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness}")
+            kept = batch.where(F.col("event_time") >= mark)
+            late = batch.where(F.col("event_time") < mark)
+        (kept.groupBy("origin", F.date_trunc("hour", "event_time").cast("timestamp_ntz")
+                      .alias("window_start"))
+         .agg(F.count(F.lit(1)).alias("departures"))
+         .write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}"))
+        (late.select("src_file", "src_line", "event_time", mark.alias("watermark"))
+         .write.mode("overwrite").parquet(f"{out_dir}/late/batch_id={batch_id}"))
+        (batch.agg(F.max("event_time").alias("max_event"))
+         .write.mode("overwrite").parquet(f"{out_dir}/maxes/batch_id={batch_id}"))
+        batch.unpersist()
+
+    _run(events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+
+
+def hourly_departures(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Final (origin, window_start, departures) from the per-batch counts."""
+    return (spark.read.parquet(f"{out_dir}/counts").groupBy("origin", "window_start")
+            .agg(F.sum("departures").cast("bigint").alias("departures")))
+
+
+def late_row_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every row dropped as late, with its event time and the bound it missed."""
+    return spark.read.parquet(f"{out_dir}/late").select(
+        "src_file", "src_line", "event_time", "watermark")
+
+
+_DELTA_SCHEMA = "Flight_date date, C_airline string, d_flights int, d_cancelled int"
+_STATE_SCHEMA = "order_key string, cancelled int"
+
+
+def _flight_version_deltas(key: tuple, batches: Iterator[pd.DataFrame],
+                           state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit count changes when a newer version of one flight arrives."""
+    best = None
+    for pdf in batches:
+        top = pdf.sort_values("order_key").iloc[-1]
+        if best is None or top["order_key"] > best["order_key"]:
+            best = top
+    if best is None:
+        return
+    old_key, old_cancelled = state.get if state.exists else (None, None)
+    if old_key is not None and best["order_key"] <= old_key:
+        return
+    new_cancelled = int(best["cancelled"])
+    first = old_key is None
+    state.update((best["order_key"], new_cancelled))
+    yield pd.DataFrame({
+        "Flight_date": [key[0]], "C_airline": [key[1]],
+        "d_flights": [1 if first else 0],
+        "d_cancelled": [new_cancelled - (0 if first else int(old_cancelled))],
+    })
+
+
+def start_daily_cancellations(stream: DataFrame, sink_dir: str, checkpoint: str) -> None:
+    """Keep per-flight latest versions in state; append count deltas per (date, carrier)."""
+    versions = keyed_versions(stream)
+    order_key = F.concat_ws("|", F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+                            F.col("src_file"), F.lpad(F.col("src_line").cast("string"), 19, "0"))
+    flights = versions.select(*FLIGHT_KEY, order_key.alias("order_key"),
+                              (F.col("C_cancellation") != NOT_CANCELLED).cast("int")
+                              .alias("cancelled"))
+    deltas = flights.groupBy(*FLIGHT_KEY).applyInPandasWithState(
+        _flight_version_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
+    _run(deltas.writeStream.format("parquet").outputMode("append").option("path", sink_dir)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def daily_cancellations(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Final (Flight_date, C_airline) flight and cancellation counts from the deltas."""
+    return (spark.read.parquet(sink_dir).groupBy("Flight_date", "C_airline")
+            .agg(F.sum("d_flights").cast("bigint").alias("flights"),
+                 F.sum("d_cancelled").cast("bigint").alias("cancelled"))
+            .where(F.col("flights") > 0)
+            .withColumn("cancel_rate", F.col("cancelled") / F.col("flights")))
