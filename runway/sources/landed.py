@@ -33,8 +33,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All landed flight rows, repeats included."""
-    return read_table(spark, data_dir, LANDED_TABLE)
+    """All landed flight rows, repeats included.
+
+    Cleaning is CPU-bound (several regular expressions per row), so an input
+    that scans as fewer splits than the cluster has cores (one large row
+    group, say) is spread round-robin over all cores first. A big landed
+    table already has more splits than cores and is read as it is.
+    """
+    return spread(read_table(spark, data_dir, LANDED_TABLE))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition to the default parallelism when the scan has fewer splits."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_dictionary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
