@@ -37,17 +37,23 @@ def read_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Cleaning is CPU-bound (several regular expressions per row), so an input
     that scans as fewer splits than the cluster has cores (one large row
-    group, say) is spread round-robin over all cores first. A big landed
+    group, say) is spread over all cores first. A big landed
     table already has more splits than cores and is read as it is.
     """
     return spread(read_table(spark, data_dir, LANDED_TABLE))
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition to the default parallelism when the scan has fewer splits."""
+    """Repartition to the default parallelism when the scan has fewer splits.
+
+    Rows are placed by a hash of all their columns, not round-robin: a
+    round-robin placement depends on which columns a plan branch reads, and
+    operators that read the same input twice (such as file-order row ids)
+    must see every row in the same partition both times.
+    """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
     return df
 
 
