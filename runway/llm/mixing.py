@@ -23,6 +23,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 # No source is taken more often than this.
 MAX_REPEATS = 3
+# A threshold table of up to this many sources (a few dozen bytes each) is broadcast.
+BROADCAST_SOURCES = 100_000
 # Each histogram level splits a bucket by this many further bits of the hash.
 BUCKET_BITS = 12
 
@@ -126,6 +128,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     cuts = _thresholds(sized, source_targets(sizes, weights, max_repeats)).checkpoint()
 
+    if cuts.count() <= BROADCAST_SOURCES:
+        cuts = F.broadcast(cuts)
+
     added = ["size", "source_size", "target", "copies"]
     kept = [F.col(f"d.`{c}`") for c in docs.columns if c not in added]
     coarse, fine = _bucket(F.col("d.doc_id"), 1), _bucket(F.col("d.doc_id"), 2)

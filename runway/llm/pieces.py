@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ SPACE = "▁"
 # A run of space marks with the other characters after it.
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Words remembered by a worker between batches; beyond it, it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
+# Texts split into words at once.
+TEXTS_AT_ONCE = 200
 NEVER = np.iinfo(np.int64).max
 _loaded: dict[str, "PieceModel"] = {}
 
@@ -74,7 +76,7 @@ class PieceModel:
         for i in special:
             self.surface[i] = " ⁇ ".encode() if reader.is_unknown(i) else b""
         self.size = size
-        self.words: dict[str, np.ndarray] = {}
+        self.words: dict[str, bytes] = {}
 
     def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of all words after every merge, and the word of each symbol."""
@@ -114,17 +116,14 @@ class PieceModel:
         return symbols[order], word[order]
 
     def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words, as the bytes of an int array."""
         symbols, word = self._merge(words)
-        ends = np.searchsorted(word, np.arange(len(words)), side="right")
-        outside = np.flatnonzero(symbols >= self.size)
-        strange = set(word[outside].tolist())
-        begin = 0
-        for i, end in enumerate(ends.tolist()):
-            ids = symbols[begin:end]
-            if i in strange:
-                ids = np.array([x for s in ids.tolist() for x in self._plain(s)])
-            self.words[words[i]] = ids.astype(np.int32)
-            begin = end
+        ends = np.searchsorted(word, np.arange(len(words) + 1))
+        data, bounds = symbols.astype("<i4").tobytes(), (4 * ends).tolist()
+        self.words.update((w, data[a:b]) for w, a, b in zip(words, bounds, bounds[1:]))
+        for i in np.unique(word[symbols >= self.size]).tolist():
+            ids = [x for s in symbols[ends[i]:ends[i + 1]].tolist() for x in self._plain(s)]
+            self.words[words[i]] = np.array(ids, "<i4").tobytes()
 
     def _plain(self, symbol: int) -> list[int]:
         """Ids of a symbol; one outside the vocabulary becomes its UTF-8 bytes."""
@@ -139,16 +138,15 @@ class PieceModel:
         split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        fresh = list({w for words in split for w in words if w not in self.words})
+        fresh = set().union(*split).difference(self.words)
         if fresh:
-            self._learn(fresh)
-        known = self.words
-        return [np.concatenate([known[w] for w in words]) if words else np.zeros(0, np.int32)
-                for words in split]
+            self._learn(list(fresh))
+        known = self.words.__getitem__
+        return [np.frombuffer(b"".join(map(known, words)), "<i4") for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that form no character become U+FFFD one by one."""
-        raw = b"".join([self.surface[i] for i in ids.tolist()])
+        raw = b"".join(map(self.surface.__getitem__, ids.tolist()))
         if len(ids) and self.surface[ids[0]][:1] == b" " and not self.is_byte[ids[0]]:
             raw = raw[1:]
         try:
@@ -190,33 +188,28 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", ids: str
     """
     model = _shared(docs, model_path)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield _in_slices(batch, lambda part: _model(model_path, model.value).encode(
-                [t or "" for t in part]))
+            tables, found = _model(model_path, model.value), []
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                found += tables.encode(batch.slice(i, TEXTS_AT_ONCE).to_pylist())
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, "<i4"), *found]))
 
-    return docs.withColumn(ids, encode(F.col(text)))
+    return docs.withColumn(ids, F.arrow_udf(encode, "array<int>")(F.col(text)))
 
 
 def decode_pieces(docs: DataFrame, model_path: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """Add ``text``, what the ids of every row stand for; null ids give ''."""
     model = _shared(docs, model_path)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             tables = _model(model_path, model.value)
-            yield pd.Series(["" if x is None else tables.decode(np.asarray(x)) for x in batch])
+            values, ends = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
+            yield pa.array([tables.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
-    return docs.withColumn(text, decode(F.col(ids)))
-
-
-def _in_slices(batch: pd.Series, encode, rows: int = 500) -> pd.Series:
-    out = []
-    for i in range(0, len(batch), rows):
-        out += encode(batch.iloc[i:i + rows])
-    return pd.Series(out, dtype=object)
+    return docs.withColumn(text, F.arrow_udf(decode, "string")(F.col(ids)))
 
 
 def _shared(docs: DataFrame, model_path: str):

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runway.llm import credentials, imatch, mixing, pieces, quality
+from runway.llm import credentials, imatch, mixing, pieces, quality, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,10 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           _sha256(F.array_join("ids", ",")).alias("ids_sha256"),
                           _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id of its near-duplicate group."""
+    prints = simhash.add_fingerprints(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return simhash.near_duplicates(prints.select("doc_id", "fingerprint")).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
