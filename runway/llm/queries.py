@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runway.llm import credentials, imatch, mixing, pieces, quality, simhash
+from runway.llm import (credentials, imatch, line_chunks, mixing, passages, pieces, pivots, quality,
+                        simhash, suffixes)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +94,27 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     prints = simhash.add_fingerprints(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return simhash.near_duplicates(prints.select("doc_id", "fingerprint")).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier documents."""
+    kept = passages.remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without byte strings that occur elsewhere."""
+    kept = suffixes.remove_repeated_bytes(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def line_chunks_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the multi-line chunks that the corpus has already."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_chunks.remove_repeated_chunks(docs)
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector; the group's smallest id is kept."""
+    linked = pivots.link_vectors(_table(spark, data_dir, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
