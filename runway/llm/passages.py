@@ -69,14 +69,16 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     runs = _candidates(docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST))), width).checkpoint()
     # A run with the same words in an earlier document is repeated as a whole.
     contents = runs.groupBy("gram", "content").agg(F.min("doc_id").alias("first")).checkpoint()
-    placed = runs.join(contents, ["gram", "content"])
-    last_end = F.col("start") + F.size("windows") - 1 + width
-    whole = placed.where(F.col("doc_id") > F.col("first")).select(
-        "doc_id", "text_hash", "start", last_end.alias("end"))
+    whole = runs.select("doc_id", "text_hash", "gram", "content", "start",
+                        (F.col("start") + F.size("windows") - 1 + width).alias("end")).join(
+        contents, ["gram", "content"]).where(F.col("doc_id") > F.col("first")).select(
+        "doc_id", "text_hash", "start", "end")
     # Windows of different runs can be equal only where several runs share a gram.
-    shared = contents.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    single = (placed.where(F.col("doc_id") == F.col("first")).join(shared, "gram", "left_semi")
-              .select("doc_id", "text_hash", "start", "gram", F.posexplode("windows").alias("at", "window")))
+    shared = contents.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    open_runs = contents.join(shared, "gram").select("gram", "content", F.col("first").alias("doc_id"))
+    single = (runs.join(open_runs, ["gram", "content", "doc_id"])
+              .select("doc_id", "text_hash", "start", "gram", F.posexplode("windows").alias("at", "window"))
+              .checkpoint())
     earliest = single.groupBy("gram", "window").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     start = F.col("start") + F.col("at")

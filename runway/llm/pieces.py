@@ -22,9 +22,9 @@ SPACE = "▁"
 # A run of space marks with the other characters after it.
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Words remembered by a worker between batches; beyond it, it starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 # Texts split into words at once.
-TEXTS_AT_ONCE = 200
+TEXTS_AT_ONCE = 100
 NEVER = np.iinfo(np.int64).max
 _loaded: dict[str, "PieceModel"] = {}
 

@@ -1,8 +1,8 @@
 """Find byte strings that occur more than once, by bucket-pointer refinement.
 
 Suffixes are dealt into buckets by a gram: the lowest-hashed gram of each
-400-byte string. Suffixes alone in their bucket are unique, and runs of suffixes
-with equal bytes need no further look. What is left of a bucket is refined as
+400-byte string. A sketch of the corpus drops most suffixes that are alone in
+their bucket, and runs of suffixes with equal bytes need no further look. What is left of a bucket is refined as
 in a suffix array: positions with equal grams have equal bucket numbers, and
 sorting each position by its own number and the number a gram further on gives
 the buckets of strings twice as long. The new numbers serve the next step,
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runway.llm.components import split_large_groups, whole_groups
-from runway.llm.windows import Rolling, covered, keyed, mix, same_document, window_runs
+from runway.llm.sketch import maybe_repeated, repeated_cells
+from runway.llm.windows import Rolling, Runs, covered, keyed, mix, same_document, window_runs
 from runway.sources.sinks import checkpoint_dir
 
 WIDTH = 400
@@ -67,19 +68,37 @@ def repeated_starts(parts: list[bytes], buckets: np.ndarray, width: int = WIDTH)
     return at[every[at] >= 0]
 
 
+def _byte_runs(text: bytes, width: int) -> Runs:
+    symbols = SYMBOLS[np.frombuffer(text if len(text) >= width else b"", np.uint8)]
+    return window_runs(Rolling(symbols), width, GRAM_BYTES)
+
+
 def _runs(docs: DataFrame, width: int) -> DataFrame:
-    """Every run of suffixes with a common lowest gram, its bucket."""
+    """Runs of suffixes with a common lowest gram, their bucket, for the buckets
+    that the sketch estimates to have several runs."""
+    def grams(frame: pd.DataFrame) -> Iterator[np.ndarray]:
+        for text in frame["text"]:
+            own, times = np.unique(_byte_runs(text, width).gram, return_counts=True)
+            yield own
+            # A gram repeated within one document is repeated too.
+            yield own[times > 1]
+
+    bits = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs.select("text"), grams))
+
     def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [window_runs(Rolling(SYMBOLS[np.frombuffer(t, np.uint8)] if len(t) >= width
-                                         else SYMBOLS[:0]), width, GRAM_BYTES) for t in frame["text"]]
-            n = [len(f.start) for f in found]
-            joined = [np.concatenate(part) for part in zip(*found)]
+            found = []
+            for text in frame["text"]:
+                own = _byte_runs(text, width)
+                kept = maybe_repeated(bits.value, own.gram)
+                found.append([part[kept] for part in own])
+            n = [len(f[0]) for f in found]
+            start, windows, gram, content = (np.concatenate(part) for part in zip(*found))
             yield pd.DataFrame({
                 "doc_id": np.repeat(frame["doc_id"].to_numpy(), n),
                 "text_hash": np.repeat(frame["text_hash"].to_numpy(), n),
-                "start": joined[0], "size": joined[1] + width - 1,
-                "bucket": joined[2].view(np.int64), "content": joined[3].view(np.int64)})
+                "start": start, "size": windows + width - 1,
+                "bucket": gram.view(np.int64), "content": content.view(np.int64)})
 
     return docs.mapInPandas(runs, "doc_id long, text_hash long, start int, size int, bucket long, content long")
 
