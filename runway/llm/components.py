@@ -62,6 +62,8 @@ def split_large_groups(rows: DataFrame, key: str, spread: str, most: int) -> Dat
     different blocks meet once; rows of one block meet where both are equal.
     """
     large = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most).checkpoint()
+    if large.isEmpty():
+        return rows.withColumns({c: F.lit(0) for c in ("block", "low_block", "high_block")})
     blocks = F.coalesce(F.ceil(F.col("_rows") / most), F.lit(1)).cast("int")
     return (rows.join(large, key, "left").withColumn("_blocks", blocks)
             .withColumn("block", F.pmod(F.xxhash64(spread), F.col("_blocks")).cast("int"))

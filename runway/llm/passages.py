@@ -17,12 +17,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runway.llm.components import split_large_groups, whole_groups
 from runway.llm.sketch import maybe_repeated, repeated_cells
 from runway.llm.windows import Rolling, Runs, covered, keyed, same_document, window_runs
 from runway.sources.sinks import checkpoint_dir
 
 WINDOW_WORDS = 50
 GRAM_WORDS = 24
+# Grams with more different runs than this are split over tasks.
+GROUP_ROWS = 20_000
 LAST = (1 << 63) - 1
 
 
@@ -61,6 +64,30 @@ def _candidates(docs: DataFrame, width: int) -> DataFrame:
                                   "windows array<long>")
 
 
+def _later_windows(width: int):
+    """Word spans of the windows that an earlier document of the same gram has."""
+    def spans(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(frames, "gram"):
+            sizes = frame["windows"].map(len).to_numpy()
+            row = np.repeat(np.arange(len(frame)), sizes)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            window = np.concatenate(frame["windows"].to_list())
+            gram, doc_id = frame["gram"].to_numpy()[row], frame["doc_id"].to_numpy()[row]
+            order = np.lexsort((doc_id, window, gram))
+            new = np.flatnonzero(np.append(True, (np.diff(gram[order]) != 0) | (np.diff(window[order]) != 0)))
+            earliest = np.repeat(doc_id[order][new], np.diff(np.append(new, len(order))))
+            later = np.sort(order[doc_id[order] > earliest])
+            # Neighbouring windows make one span.
+            first = np.flatnonzero(np.diff(later, prepend=-2) + np.diff(row[later], prepend=-1) * 2 != 1)
+            last = np.append(first[1:], len(later))[:len(first)] - 1
+            own, begin = frame.iloc[row[later[first]]], at[later[first]]
+            start = own["start"].to_numpy() + begin
+            yield pd.DataFrame({"doc_id": own["doc_id"].to_numpy(), "text_hash": own["text_hash"].to_numpy(),
+                                "start": start, "end": start + at[later[last]] - begin + width})
+
+    return spans
+
+
 def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, text_hash, spans): word spans (start, end) that an earlier document has.
 
@@ -76,14 +103,13 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     # Windows of different runs can be equal only where several runs share a gram.
     shared = contents.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     open_runs = contents.join(shared, "gram").select("gram", "content", F.col("first").alias("doc_id"))
-    single = (runs.join(open_runs, ["gram", "content", "doc_id"])
-              .select("doc_id", "text_hash", "start", "gram", F.posexplode("windows").alias("at", "window"))
-              .checkpoint())
-    earliest = single.groupBy("gram", "window").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    start = F.col("start") + F.col("at")
-    parts = single.join(earliest, ["gram", "window"]).where(F.col("doc_id") > F.col("first")).select(
-        "doc_id", "text_hash", start.alias("start"), (start + width).alias("end"))
+    single = runs.join(open_runs, ["gram", "content", "doc_id"]).select(
+        "doc_id", "text_hash", "start", "gram", "content", "windows")
+    blocks = split_large_groups(single, "gram", "content", GROUP_ROWS).withColumn(
+        "gram", F.xxhash64("gram", "low_block", "high_block"))
+    parts = (blocks.select("doc_id", "text_hash", "start", "gram", "windows")
+             .repartition("gram").sortWithinPartitions("gram")
+             .mapInPandas(_later_windows(width), "doc_id long, text_hash long, start int, end int"))
     return whole.unionByName(parts).groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("start", "end")).alias("spans")).withColumn(
         "doc_id", F.nullif("doc_id", F.lit(LAST)))
