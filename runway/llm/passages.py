@@ -29,39 +29,57 @@ GROUP_ROWS = 20_000
 LAST = (1 << 63) - 1
 
 
-def _word_runs(text: bytes, width: int) -> tuple[Rolling, Runs]:
+def _word_hashes(text: bytes) -> Rolling:
     words = text.split()
-    if len(words) < width:
-        words = []
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    rolling = Rolling(hashes)
-    return rolling, window_runs(rolling, width, min(GRAM_WORDS, width))
+    return Rolling(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
+
+
+def _word_runs(text: bytes, width: int) -> Runs:
+    return window_runs(_word_hashes(text), width, min(GRAM_WORDS, width))
 
 
 def _candidates(docs: DataFrame, width: int) -> DataFrame:
-    """Runs whose windows the sketch estimates as repeated, with the window hashes."""
+    """Runs of windows that the sketch estimates as repeated."""
     def grams(frame: pd.DataFrame) -> Iterator[np.ndarray]:
-        return (_word_runs(text, width)[1].gram for text in frame["text"])
+        return (_word_runs(text, width).gram for text in frame["text"])
 
     bits = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs.select("text"), grams))
 
     def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = []
-            for doc_id, text_hash, text in zip(frame["doc_id"], frame["text_hash"], frame["text"]):
-                rolling, found = _word_runs(text, width)
-                kept = np.flatnonzero(maybe_repeated(bits.value, found.gram))
-                if len(kept):
-                    windows = rolling.all_of(width).view(np.int64)
-                    out += [(doc_id, text_hash, start, gram, content, windows[start:start + n])
-                            for start, n, gram, content in zip(
-                                found.start[kept].tolist(), found.windows[kept].tolist(),
-                                found.gram[kept].view(np.int64).tolist(),
-                                found.content[kept].view(np.int64).tolist())]
-            yield pd.DataFrame(out, columns=["doc_id", "text_hash", "start", "gram", "content", "windows"])
-
-    return docs.mapInPandas(runs, "doc_id long, text_hash long, start int, gram long, content long, "
-                                  "windows array<long>")
+            found = []
+            for text in frame["text"]:
+                own = _word_runs(text, width)
+                kept = maybe_repeated(bits.value, own.gram)
+                found.append([part[kept] for part in own])
+            n = [len(f[0]) for f in found]
+            start, windows, gram, content = (np.concatenate(part) for part in zip(*found))
+            yield pd.DataFrame({
+                "doc_id": np.repeat(frame["doc_id"].to_numpy(), n),
+                "text_hash": np.repeat(frame["text_hash"].to_numpy(), n),
+                "start": start, "n_windows": windows,
+                "gram": gram.view(np.int64), "content": content.view(np.int64)})
+
+    return docs.mapInPandas(runs, "doc_id long, text_hash long, start int, n_windows int, gram long, content long")
+
+
+def _with_windows(docs: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+    """Add the hash of every window to a few runs, from the texts they lie in."""
+    place = F.struct("start", "n_windows", "gram", "content")
+    wanted = runs.groupBy("doc_id", "text_hash").agg(F.collect_list(place).alias("runs"))
+
+    def hashes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for doc_id, text_hash, text, own in zip(*(frame[c] for c in frame.columns)):
+                windows = _word_hashes(text).all_of(width).view(np.int64)
+                rows += [(doc_id, text_hash, r["start"], r["gram"], r["content"],
+                          windows[r["start"]:r["start"] + r["n_windows"]]) for r in own]
+            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "start", "gram", "content", "windows"])
+
+    return docs.alias("d").join(wanted.alias("w"), same_document("d", "w")).select(
+        "d.doc_id", "d.text_hash", "d.text", "w.runs").mapInPandas(
+        hashes, "doc_id long, text_hash long, start int, gram long, content long, windows array<long>")
 
 
 def _later_windows(width: int):
@@ -93,18 +111,18 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
 
     ``docs`` comes from :func:`runway.llm.windows.keyed`. Null ids count as the last.
     """
-    runs = _candidates(docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST))), width).checkpoint()
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST)))
+    runs = _candidates(docs, width).checkpoint()
     # A run with the same words in an earlier document is repeated as a whole.
     contents = runs.groupBy("gram", "content").agg(F.min("doc_id").alias("first")).checkpoint()
     whole = runs.select("doc_id", "text_hash", "gram", "content", "start",
-                        (F.col("start") + F.size("windows") - 1 + width).alias("end")).join(
+                        (F.col("start") + F.col("n_windows") - 1 + width).alias("end")).join(
         contents, ["gram", "content"]).where(F.col("doc_id") > F.col("first")).select(
         "doc_id", "text_hash", "start", "end")
     # Windows of different runs can be equal only where several runs share a gram.
     shared = contents.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     open_runs = contents.join(shared, "gram").select("gram", "content", F.col("first").alias("doc_id"))
-    single = runs.join(open_runs, ["gram", "content", "doc_id"]).select(
-        "doc_id", "text_hash", "start", "gram", "content", "windows")
+    single = _with_windows(docs, runs.join(open_runs, ["gram", "content", "doc_id"]), width)
     blocks = split_large_groups(single, "gram", "content", GROUP_ROWS).withColumn(
         "gram", F.xxhash64("gram", "low_block", "high_block"))
     parts = (blocks.select("doc_id", "text_hash", "start", "gram", "windows")
