@@ -122,7 +122,8 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     # Windows of different runs can be equal only where several runs share a gram.
     shared = contents.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     open_runs = contents.join(shared, "gram").select("gram", "content", F.col("first").alias("doc_id"))
-    single = _with_windows(docs, runs.join(open_runs, ["gram", "content", "doc_id"]), width)
+    # Kept, because it is read twice: for the sizes of the gram groups and for the groups.
+    single = _with_windows(docs, runs.join(open_runs, ["gram", "content", "doc_id"]), width).checkpoint()
     blocks = split_large_groups(single, "gram", "content", GROUP_ROWS).withColumn(
         "gram", F.xxhash64("gram", "low_block", "high_block"))
     parts = (blocks.select("doc_id", "text_hash", "start", "gram", "windows")
