@@ -63,8 +63,10 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
                       .agg(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")))
                       .first()[0])
             previous = ranks
-            if change is not None and change < tol:
+            if change is None or change < tol:
                 break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
     return ranks.select("node", "rank")
 
 
@@ -90,6 +92,8 @@ def connected_components(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
         labels = updated
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not converge in {max_iter} iterations")
     return labels
 
 
@@ -108,4 +112,6 @@ def bfs_hops(edges: DataFrame, source: str, max_iter: int = 10_000) -> DataFrame
         if frontier.limit(1).count() == 0:
             break
         visited = _cut(visited.unionByName(frontier))
+    else:
+        raise RuntimeError(f"nodes were still being reached after {max_iter} hops")
     return visited

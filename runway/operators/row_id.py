@@ -4,13 +4,12 @@
 scale that task is the whole job, so this operator numbers rows with a
 two-level prefix sum instead:
 
-1. Every row is tagged with its scan split (the upper bits of
-   ``monotonically_increasing_id``). A *group* is the set of rows that share
-   all order columns and the split; rows equal in all order columns are
-   copies, so any order among them is right. A group can never be larger
-   than one input split, even when a single key holds a third of the rows.
-2. Rows are numbered inside their group (a bounded window), and the narrow
-   table of group sizes is aggregated map-side.
+1. A *group* is the set of rows that share all order columns: copies, so any
+   order among them is right. Groups are keyed by stored columns alone, never
+   by where a row happens to lie, because both halves of the plan must see the
+   same groups however adaptive execution partitions them.
+2. Rows are numbered inside their group, and the narrow table of group sizes
+   is aggregated map-side.
 3. Group sizes are summed per *block* (the leading order columns plus the
    last one divided by ``block_size``); a running total over the small block
    table gives each block's first id, and a running total inside each block
@@ -27,9 +26,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of the same split share the upper 31 bits of monotonically_increasing_id.
-_SPLIT_SHIFT = 33
-
 
 def sequential_row_id(
     df: DataFrame,
@@ -47,15 +43,11 @@ def sequential_row_id(
     if not order_by:
         raise ValueError("order_by needs at least one column")
     *leading, last = order_by
-    tagged = df.withColumn("_rid_pos", F.monotonically_increasing_id())
-    key = F.struct(*[F.col(c) for c in order_by],
-                   F.shiftright(F.col("_rid_pos"), _SPLIT_SHIFT).alias("_split"))
-    tagged = tagged.withColumn("_rid_key", key)
+    tagged = df.withColumn("_rid_key", F.struct(*[F.col(c) for c in order_by]))
 
-    # Position of each row among its group (same order columns, same split).
+    # Position of each row among its copies.
     ranked = tagged.withColumn(
-        "_rid_copy",
-        F.row_number().over(Window.partitionBy("_rid_key").orderBy("_rid_pos")))
+        "_rid_copy", F.row_number().over(Window.partitionBy("_rid_key").orderBy("_rid_key")))
 
     # Narrow table of group sizes, aggregated map-side.
     block = F.struct(*[F.col(f"_rid_key.{c}") for c in leading],
@@ -82,4 +74,4 @@ def sequential_row_id(
     return (numbered
             .withColumn(id_col, (F.lit(start) + F.col("_rid_offset") + F.col("_rid_copy") - 1)
                         .cast("bigint"))
-            .drop("_rid_pos", "_rid_key", "_rid_copy", "_rid_offset"))
+            .drop("_rid_key", "_rid_copy", "_rid_offset"))

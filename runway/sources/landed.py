@@ -7,10 +7,10 @@ ignoring case, and never by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from functools import reduce
 
-from runway.operators.row_id import sequential_row_id
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 # The sixteen raw fields the warehouse job reads, in header spelling.
 JOB_COLUMNS = [
@@ -33,28 +33,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All landed flight rows, repeats included.
-
-    Cleaning is CPU-bound (several regular expressions per row), so an input
-    that scans as fewer splits than the cluster has cores (one large row
-    group, say) is spread over all cores first. A big landed
-    table already has more splits than cores and is read as it is.
-    """
-    return spread(read_table(spark, data_dir, LANDED_TABLE))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition to the default parallelism when the scan has fewer splits.
-
-    Rows are placed by a hash of all their columns, not round-robin: a
-    round-robin placement depends on which columns a plan branch reads, and
-    operators that read the same input twice (such as file-order row ids)
-    must see every row in the same partition both times.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
-    return df
+    """All landed flight rows, repeats included."""
+    return read_table(spark, data_dir, LANDED_TABLE)
 
 
 def read_dictionary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,25 +74,41 @@ def bind_job_columns(df: DataFrame, keep_lineage: bool = True) -> DataFrame:
     return df.select([F.col(f"`{a}`").alias(w) for a, w in zip(actual, wanted)])
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """(header line, files) for every distinct header; one row per file reaches the driver."""
+    first = (spark.read.text(path)
+             .select("value", F.col("_metadata.file_path").alias("file"),
+                     F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"))
+             .groupBy("file").agg(F.min_by("value", "place").alias("header")))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [(r["header"], r["files"]) for r in groups.orderBy("header").collect()]
+
+
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered on-time CSV files with every field as text.
+    """Read the sixteen job fields of headered on-time CSV files, every field as text.
 
-    Empty fields are NULL; no value is cast or trimmed. Each row gets
-    ``src_file`` (the file name) and ``src_line`` (its 1-based data line),
-    numbered in file order by :func:`sequential_row_id` per file, so the
-    numbering does not depend on how the files are split into tasks.
+    Each file's fields are bound by its own header, whatever its column order
+    and letter case; a file that lacks one of them fails the read. Empty fields
+    are NULL; no value is cast or trimmed. Each row gets ``src_file`` (the file
+    name) and ``src_line`` (its 1-based data line), whatever the splits.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("mode", "FAILFAST").csv(path))
-    tagged = raw.select(
-        "*",
-        F.col("_metadata.file_name").alias("src_file"),
-        F.col("_metadata.file_block_start").alias("_block_start"),
-        F.monotonically_increasing_id().alias("_scan_pos"),
-    )
-    numbered = sequential_row_id(
-        tagged, order_by=["src_file", "_block_start", "_scan_pos"], id_col="_global_line")
-    first_line = numbered.groupBy("src_file").agg(F.min("_global_line").alias("_file_start"))
-    return (numbered.join(first_line, "src_file")
-            .withColumn("src_line", F.col("_global_line") - F.col("_file_start") + 1)
-            .drop("_block_start", "_scan_pos", "_global_line", "_file_start"))
+    parts = []
+    for _, files in _files_by_header(spark, path):
+        raw = (spark.read.option("header", True).option("inferSchema", False)
+               .option("mode", "FAILFAST").csv(files))
+        parts.append(bind_job_columns(raw, keep_lineage=False).select(
+            *JOB_COLUMNS,
+            F.col("_metadata.file_name").alias("src_file"),
+            F.col("_metadata.file_block_start").alias("_block_start"),
+            F.monotonically_increasing_id().alias("_scan_pos")))
+    if not parts:
+        raise ValueError(f"no CSV file under {path}")
+    # Ids rise within a block of a file, and every line has its own.
+    tagged = reduce(DataFrame.unionByName, parts)
+    in_block = Window.partitionBy("src_file", "_block_start").orderBy("_scan_pos")
+    blocks = tagged.groupBy("src_file", "_block_start").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy("src_file").orderBy("_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
+    return (tagged.withColumn("_line", F.row_number().over(in_block))
+            .join(starts, ["src_file", "_block_start"])
+            .select(*JOB_COLUMNS, "src_file", (F.col("_before") + F.col("_line")).alias("src_line")))

@@ -188,9 +188,59 @@ def test_star_schema_rerun_leaves_same_tables(spark, small_dir, scratch_dir):
     assert first["fact_dim"] == warehouse.fact_dim(spark, small_dir).count()
 
 
-def test_fact_plan_has_no_single_partition_exchange_and_prunes_columns(spark, small_dir):
+def test_a_dimension_reads_only_its_columns(spark, small_dir):
+    plan = warehouse.port_loc_dim(spark, small_dir)._jdf.queryExecution().sparkPlan().collectLeaves()
+    read = {name for i in range(plan.size()) for name in plan.apply(i).requiredSchema().fieldNames()}
+    assert read == {"ORIGIN", "ORIGIN_CITY_NAME", "ORIGIN_STATE_ABR"}
+
+
+def test_fact_plan_runs_no_python(spark, small_dir):
     plan = warehouse.fact_dim(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0] or True
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "TAIL_NUM" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan \
-        else True
+    assert "EvalPython" not in plan
+
+
+@pytest.fixture
+def unstable_partitions(spark):
+    """Joins always shuffle, and adaptive execution cuts partitions by size."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_row_ids_keep_every_shuffled_row(spark, small_dir, unstable_partitions):
+    from runway.operators.row_id import sequential_row_id
+    rows = read_landed_rows(spark, small_dir)
+    files = rows.groupBy("src_file").agg(F.min("loaded_at").alias("_first"))
+    numbered = sequential_row_id(rows.join(files, "src_file").select("_first", "src_file", "src_line", "FL_DATE"),
+                                 ["_first", "src_file", "src_line"]).collect()
+    in_order = sorted(numbered, key=lambda r: r["row_id"])
+    assert [r["row_id"] for r in in_order] == list(range(rows.count()))
+    keys = [(r["_first"], r["src_file"], r["src_line"]) for r in in_order]
+    assert keys == sorted(keys)
+
+
+def test_csv_files_with_different_headers_give_the_landed_rows(spark, small_dir, scratch_dir, unstable_partitions):
+    from runway.sources.landed import JOB_COLUMNS
+    rows = read_landed_rows(spark, small_dir).dropDuplicates(["src_file", "src_line"])
+    names = [r[0] for r in rows.groupBy("src_file").count().orderBy("src_file").limit(3).collect()]
+    path, want = os.path.join(scratch_dir, f"csv-{uuid.uuid4().hex}"), []
+    os.makedirs(path)
+    for i, name in enumerate(names):
+        columns = JOB_COLUMNS[i * 5:] + JOB_COLUMNS[:i * 5]
+        own = rows.where(F.col("src_file") == name).orderBy("src_line").select(*JOB_COLUMNS).toPandas()
+        own[columns].rename(columns=str.lower if i else str).to_csv(os.path.join(path, f"{i}.csv"), index=False)
+        want += [(f"{i}.csv", n + 1, *r) for n, r in enumerate(own.itertuples(index=False, name=None))]
+    got = read_landed_csv(spark, path).select("src_file", "src_line", *JOB_COLUMNS).collect()
+    plain = lambda row: tuple(None if x is None or x != x else x for x in row)
+    assert sorted(map(str, map(plain, got))) == sorted(map(str, map(plain, want)))
+    with open(os.path.join(path, "short.csv"), "w") as file:
+        file.write("fl_date,origin\n1/1/2020,AAA\n")
+    with pytest.raises(ValueError):
+        read_landed_csv(spark, path)
