@@ -49,17 +49,17 @@ def current_flights(rows: DataFrame, raw: list[str] | None = None) -> DataFrame:
     return latest.select(*CURRENT_COLUMNS, "src_line", *raw_values)
 
 
-def merge_flight_batch(current: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    """Merge one batch of newly landed files into a stored current-flights table.
+def merge_flight_batch(batch_rows: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Merge newly landed files into an earlier result of :func:`current_flights`.
 
-    ``current`` is a previous result of :func:`current_flights` (with
-    ``src_line``); ``batch_rows`` holds whole files not merged before. A newer
-    version replaces an older one, an older never replaces a newer one, and
-    version counts add up. Callers skip files already merged, so merging the
-    same batch again changes nothing.
+    ``batch_rows`` holds whole files not merged before (see
+    :func:`runway.plans.merges.merge_new_files`, which skips the others). A
+    newer version replaces an older one, never the reverse, and version counts
+    add up.
     """
     incoming = current_flights(batch_rows)
-    both = current.select(*incoming.columns).unionByName(incoming)
-    merged = latest_per_key(both, FLIGHT_KEY, _VALUE_COLUMNS + LANDING_ORDER,
+    if current is None:
+        return incoming
+    merged = latest_per_key(current.unionByName(incoming), FLIGHT_KEY, _VALUE_COLUMNS + LANDING_ORDER,
                             extra_aggs=[F.sum("versions").alias("versions")])
     return merged.select(*CURRENT_COLUMNS, "src_line")

@@ -16,31 +16,24 @@ rows without delay groups are dropped.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.functions.dates import parse_us_date
 from runway.operators.row_id import sequential_row_id
 from runway.plans.fact import FACT_COLUMNS, clean_rows
+from runway.sources import ledger
 from runway.sources.landed import bind_job_columns
 
 
-def _committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state_dir}/ledger")
-    except AnalysisException:
-        return None
-
-
 def load_new_files(spark: SparkSession, rows: DataFrame, state_dir: str) -> int:
     """Append the fact rows of files not loaded before; return the run number (0 if none)."""
-    ledger = _committed(spark, state_dir)
+    loaded = ledger.read_ledger(spark, state_dir)
     run, next_id = 1, 0
-    if ledger is not None:
-        last = ledger.agg(F.max("run").alias("run"), F.max("next_id").alias("next_id")).first()
+    if loaded is not None:
+        last = loaded.agg(F.max("run").alias("run"), F.max("next_id").alias("next_id")).first()
         run, next_id = last["run"] + 1, last["next_id"]
-        rows = rows.join(ledger.select("src_file").distinct(), "src_file", "left_anti")
+    rows = ledger.rows_of_new_files(spark, rows, state_dir)
     files = rows.groupBy("src_file").agg(F.min("loaded_at").alias("_file_first"))
     bound = bind_job_columns(rows).join(files, "src_file")
     new_rows = bound.count()
@@ -54,16 +47,15 @@ def load_new_files(spark: SparkSession, rows: DataFrame, state_dir: str) -> int:
     # The strict date sits above the filter, so only kept rows can fail the load.
     kept = kept.withColumn("Flight_date", parse_us_date(F.col("FL_DATE")))
     kept.select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{state_dir}/fact/run={run}")
-    (files.select("src_file", F.lit(next_id + new_rows).cast("bigint").alias("next_id"))
-     .write.mode("overwrite").parquet(f"{state_dir}/ledger/run={run}"))
+    entry = files.select("src_file", F.lit(next_id + new_rows).cast("bigint").alias("next_id"))
+    ledger.commit(entry, state_dir, run)
     return run
 
 
 def loaded_fact(spark: SparkSession, state_dir: str) -> DataFrame:
     """The fact rows of every committed run."""
-    ledger = _committed(spark, state_dir)
-    if ledger is None:
+    last = ledger.last_run(spark, state_dir)
+    if not last:
         raise ValueError(f"no committed load under {state_dir}")
-    runs = [r["run"] for r in ledger.select("run").distinct().collect()]
-    fact = spark.read.parquet(f"{state_dir}/fact")
-    return fact.where(F.col("run").isin(runs)).select(*FACT_COLUMNS)
+    # Runs commit in order, and only the one after the last can be unfinished.
+    return spark.read.parquet(f"{state_dir}/fact").where(F.col("run") <= last).select(*FACT_COLUMNS)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runway.plans import airports, dimensions, estimates, reports
-from runway.plans.current import CURRENT_COLUMNS, current_flights
+from runway.plans import airports, dimensions, estimates, merges, reports
+from runway.plans.current import CURRENT_COLUMNS, current_flights, merge_flight_batch
 from runway.queries import sql_fragments as S
 from runway.queries.warehouse import (
     AIRLINE_DIM_SQL,
@@ -14,7 +14,7 @@ from runway.queries.warehouse import (
     DIST_GROUP_DIM_SQL,
     fact_rows,
 )
-from runway.sources import landed
+from runway.sources import landed, sinks
 
 # Raw landed columns some reports read from each flight's winning row.
 WINNER_RAW_COLUMNS = [
@@ -40,8 +40,10 @@ MONTH = "CAST(date_trunc('month', Flight_date) AS DATE)"
 
 
 def upsert_flights_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per flight key: the latest landed version and the number of versions."""
-    return _current(spark, data_dir).select(*CURRENT_COLUMNS)
+    """The stored table of current flights, one row per flight key, after merging all landed files."""
+    state = sinks.shared_work_dir(spark, "current-flights")
+    merges.merge_new_files(spark, _rows(spark, data_dir), state, merge_flight_batch)
+    return merges.stored_table(spark, state).select(*CURRENT_COLUMNS)
 
 
 UPSERT_FLIGHTS_LATEST_SQL = f"""
@@ -132,9 +134,10 @@ FROM {CUR} GROUP BY 1, 2
 
 
 def merge_port_loc_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airport dimension with each origin's latest spelling and first and last sighting."""
-    return airports.merge_port_loc_dim(_rows(spark, data_dir)).select(
-        *airports.AIRPORT_DIM_COLUMNS)
+    """The stored airport dimension, with each origin's latest spelling, after merging all landed files."""
+    state = sinks.shared_work_dir(spark, "airports")
+    merges.merge_new_files(spark, _rows(spark, data_dir), state, airports.merge_port_loc_dim)
+    return merges.stored_table(spark, state).select(*airports.AIRPORT_DIM_COLUMNS)
 
 
 MERGE_PORT_LOC_DIM_SQL = f"""

@@ -9,10 +9,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from runway.plans import airports, incremental
+from runway.plans import airports, incremental, merges
 from runway.plans.current import current_flights, merge_flight_batch
 from runway.plans.dimensions import airline_dim, cancel_dim
-from runway.plans.fact import fact_dim
+from runway.plans.fact import clean_rows, fact_dim, has_delay_groups
 from runway.queries import flights, warehouse
 from runway.sources.landed import bind_job_columns, read_landed_csv, read_landed_rows
 from tests.oracle import rows_of_spark
@@ -55,28 +55,16 @@ def test_stratified_sample_is_seeded_and_near_one_percent(spark, small_dir, mid_
     assert abs(n - 0.01 * total) <= 4 * math.sqrt(0.01 * total)
 
 
-def test_merging_file_batches_equals_one_shot(spark, small_dir):
+@pytest.mark.parametrize("merge", [merge_flight_batch, airports.merge_port_loc_dim])
+def test_stored_table_after_batches_out_of_order_and_twice(spark, small_dir, scratch_dir, merge):
     rows = read_landed_rows(spark, small_dir)
     files = sorted(r["src_file"] for r in rows.select("src_file").distinct().collect())
-    half = files[: len(files) // 2]
-    first = current_flights(rows.where(F.col("src_file").isin(half)))
-    merged = merge_flight_batch(first, rows.where(~F.col("src_file").isin(half)))
-    cols = [c for c in merged.columns if c != "src_line"]
-    assert rows_of_spark(merged.select(cols)) == rows_of_spark(
-        current_flights(rows).select(cols))
-
-
-def test_airport_merge_by_batches_and_twice(spark, small_dir):
-    rows = read_landed_rows(spark, small_dir)
-    files = sorted(r["src_file"] for r in rows.select("src_file").distinct().collect())
-    part = rows.where(F.col("src_file").isin(files[:5]))
-    rest = rows.where(~F.col("src_file").isin(files[:5]))
-    step = airports.merge_port_loc_dim(part)
-    step = airports.merge_port_loc_dim(rest, step)
-    step = airports.merge_port_loc_dim(rest, step)
-    cols = airports.AIRPORT_DIM_COLUMNS
-    assert rows_of_spark(step.select(cols)) == rows_of_spark(
-        airports.merge_port_loc_dim(rows).select(cols))
+    newer, older = (rows.where(F.col("src_file").isin(part)) for part in (files[5:], files[:5]))
+    state = os.path.join(scratch_dir, f"merge-{uuid.uuid4().hex}")
+    runs = [merges.merge_new_files(spark, batch, state, merge) for batch in (newer, older, older, rows)]
+    assert runs == [1, 2, 0, 0]
+    want = merge(rows)
+    assert rows_of_spark(merges.stored_table(spark, state).select(*want.columns)) == rows_of_spark(want)
 
 
 def test_incremental_load_in_waves_with_a_stopped_run(spark, small_dir, scratch_dir):
@@ -92,13 +80,15 @@ def test_incremental_load_in_waves_with_a_stopped_run(spark, small_dir, scratch_
     assert incremental.load_new_files(spark, rows, state) == 0
     got = incremental.loaded_fact(spark, state)
     files = rows.groupBy("src_file").agg(F.min("loaded_at").alias("_file_first"))
-    from runway.operators.row_id import sequential_row_id
-    want_ids = sequential_row_id(bind_job_columns(rows).join(files, "src_file"),
-                                 ["_file_first", "src_file", "src_line"], id_col="flight_id")
-    want = fact_dim(rows).drop("flight_id").count()
-    assert got.count() == want
-    assert got.select("flight_id").distinct().count() == want
-    assert got.agg(F.max("flight_id")).first()[0] < want_ids.count()
+    # Ids by a plain sort of all landed rows, counted before any row is dropped.
+    first = {r["src_file"]: r["_file_first"] for r in files.collect()}
+    lines = sorted((first[r[0]], r[0], r[1]) for r in rows.select("src_file", "src_line").collect())
+    ids = {}
+    for i, (_, *line) in enumerate(lines):
+        ids.setdefault(tuple(line), []).append(i)
+    cleaned = clean_rows(rows.where(has_delay_groups()), keep=["src_file", "src_line"]).collect()
+    want = sorted((ids[r[0], r[1]].pop(), *map(str, r[2:])) for r in cleaned)
+    assert sorted((r[0], *map(str, r[1:])) for r in got.collect()) == want
 
 
 def test_row_ids_do_not_depend_on_partitioning(spark, small_dir):
