@@ -18,7 +18,7 @@ from runway.functions.dates import parse_us_date, try_parse_us_date
 from runway.functions.numbers import fixed_width_bucket, lenient_int
 from runway.operators.row_id import sequential_row_id
 from runway.operators.rows import default_if_null
-from runway.sources.landed import bind_job_columns
+from runway.sources.landed import LINEAGE_COLUMNS, bind_job_columns
 
 # Code given to flights that have no cancellation code: not cancelled.
 NOT_CANCELLED = "O"
@@ -74,16 +74,20 @@ def clean_rows(rows: DataFrame, keep: list[str] | None = None,
     return rows.select(*(keep or []), *[e.alias(n) for n, e in exprs.items()])
 
 
-def fact_dim(rows: DataFrame) -> DataFrame:
-    """Build the fact table from landed rows (any column case, extra columns ignored)."""
+def fact_dim(rows: DataFrame, lineage: bool = False) -> DataFrame:
+    """Build the fact table from landed rows (any column case, extra columns ignored).
+
+    With ``lineage``, each row also names its ``src_file`` and ``src_line``.
+    """
+    origin = LINEAGE_COLUMNS if lineage else []
     bound = bind_job_columns(rows)
     numbered = sequential_row_id(bound, ["src_file", "src_line"], id_col="flight_id")
     exprs = cleaned_columns()
     lenient = {n: e for n, e in exprs.items() if n != "Flight_date"}
-    cleaned = numbered.select("flight_id", "FL_DATE", *[e.alias(n) for n, e in lenient.items()])
+    cleaned = numbered.select("flight_id", "FL_DATE", *origin, *[e.alias(n) for n, e in lenient.items()])
     kept = cleaned.where(F.col("DEP_delay_group").isNotNull()
                          & F.col("ARR_delay_group").isNotNull())
     # The date check sits above the filter, so only kept rows can fail the job.
     return kept.select(
         "flight_id", parse_us_date(F.col("FL_DATE")).alias("Flight_date"),
-        *FACT_COLUMNS[2:])
+        *FACT_COLUMNS[2:], *origin)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runway.plans import incremental
-from runway.sources import landed, sinks
+from runway.plans import incremental, star_schema
+from runway.plans.fact import fact_dim
+from runway.sources import csv_lines, landed, sinks
 
 
 def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +17,12 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.load_new_files(spark, rows, state)
     incremental.load_new_files(spark, rows, state)
     return incremental.loaded_fact(spark, state)
+
+
+def raw_csv_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema from CSV files landed line by line; return its fact rows with their lines."""
+    work = sinks.shared_work_dir(spark, "csv-warehouse")
+    lines = landed.read_table(spark, data_dir, "raw_csv_lines")
+    rows = sinks.sink_parquet(csv_lines.flight_rows(lines), f"{work}/rows")
+    star_schema.build_star_schema(spark, rows, landed.read_dictionary_lines(spark, data_dir), f"{work}/warehouse")
+    return fact_dim(rows, lineage=True)
