@@ -39,8 +39,3 @@ def actual_clock(c: Column) -> Column:
 def clock_hour(clock: Column) -> Column:
     """Hour (0-23) of an 'hh:mm' clock string."""
     return F.substring(clock, 1, 2).cast("int")
-
-
-def clock_minutes(clock: Column) -> Column:
-    """Minutes after midnight of an 'hh:mm' clock string."""
-    return clock_hour(clock) * 60 + F.substring(clock, 4, 2).cast("int")

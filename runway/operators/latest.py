@@ -37,11 +37,6 @@ def latest_per_key(df: DataFrame, key: list[str], values: list[str],
     return grouped.select(*key, *[F.col(f"_latest.{v}").alias(v) for v in values], *extras)
 
 
-def earliest_struct_agg(order: list[str], values: list[str], name: str) -> Column:
-    """Aggregate picking the row with the smallest ordering tuple, as a struct."""
-    return F.min(latest_struct(order, values)).alias(name)
-
-
 def latest_struct_agg(order: list[str], values: list[str], name: str) -> Column:
     """Aggregate picking the row with the greatest ordering tuple, as a struct."""
     return F.max(latest_struct(order, values)).alias(name)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.functions.labels import delay_label, distance_label
-from runway.functions.text import extract_parenthesized, first_token, split_key_value
+from runway.functions.text import first_token, split_key_value
 from runway.operators.rows import append_default_member, distinct_rows
 from runway.sources.dictionary import require_lines
 from runway.sources.generated import generate_range, inline_table
@@ -50,14 +50,14 @@ def airline_dim(spark: SparkSession, lines: DataFrame,
 
 def cancellation_items(spark: SparkSession, lines: DataFrame,
                        line_no: int = CANCELLATION_LINE) -> DataFrame:
-    """(item_no, item): the comma-separated items of the line's first parenthesised text.
+    """(item_no, item): the comma-separated items of the text after the line's first '('.
 
-    Items are untrimmed; empty pieces are kept. A missing line or a line
-    with no parenthesised text fails.
+    The text ends before the next ')' or with the line. Items are untrimmed;
+    empty pieces are kept. A missing line or a line without '(' fails.
     """
     line = require_lines(spark, lines, line_no, line_no + 1)
-    inner = extract_parenthesized(F.col("line"))
-    checked = F.when(inner.isNull(), _fail("cancellation line has no '(' list: ", F.col("line"))
+    inner = F.regexp_extract("line", r"[(]([^)]*)", 1)
+    checked = F.when(~F.col("line").contains("("), _fail("cancellation line has no '(' list: ", F.col("line"))
                      ).otherwise(inner)
     return line.select(F.posexplode(F.split(checked, ",", -1)).alias("item_no", "item"))
 

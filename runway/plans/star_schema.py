@@ -20,7 +20,6 @@ from runway.plans import dimensions
 from runway.plans.fact import fact_dim
 from runway.sources.dictionary import normalise_lines, read_text_lines
 from runway.sources.landed import read_landed_csv
-from runway.sources.sinks import sink_parquet
 
 STAR_TABLES = ["airline_dim", "cancel_dim", "port_loc_dim", "dist_group_dim", "states_dim",
                "delay_group_dim", "fact_dim"]
@@ -69,11 +68,6 @@ def written_table_counts(spark: SparkSession, output: str, names: list[str]) ->
     return out
 
 
-def write_table(df: DataFrame, output: str, name: str) -> DataFrame:
-    """Replace one warehouse table and return it read back."""
-    return sink_parquet(df, table_path(output, name))
-
-
 def main(argv: list[str] | None = None) -> None:
     """``spark-submit -m runway.plans.star_schema --rows R --dictionary D --output O``.
 

@@ -17,7 +17,7 @@ from runway.queries.warehouse import (
     STATES_DIM_SQL,
     fact_rows,
 )
-from runway.sources import landed
+from runway.sources import landed, sinks
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +33,9 @@ def _li(c: str) -> str:
 
 
 def quarantine_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed rows failing a check, each with its first failing reason."""
-    return quality.quarantine_flight_rows(_rows(spark, data_dir))
+    """The written table of landed rows failing a check, each with its first failing reason."""
+    path = f"{sinks.shared_work_dir(spark, 'quarantine')}/quarantine.parquet"
+    return sinks.sink_parquet(quality.quarantine_flight_rows(_rows(spark, data_dir)), path)
 
 
 QUARANTINE_REASON_SQL = f"""
@@ -178,12 +179,13 @@ GROUP BY 1, 2
 
 
 def flight_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten warehouse quality checks with their violation counts."""
+    """The written table of the ten warehouse quality checks with their violation counts."""
     rows = _rows(spark, data_dir)
     d = _dims(spark, data_dir)
-    return quality.flight_quality_report(
+    report = quality.flight_quality_report(
         rows, fact_rows(spark, data_dir), current_flights(rows), quality.late_landed_rows(rows),
         d["airline"], d["port_loc"], d["delay_groups"], d["dist_groups"])
+    return sinks.sink_parquet(report, f"{sinks.shared_work_dir(spark, 'quality')}/quality_report.parquet")
 
 
 FLIGHT_QUALITY_REPORT_SQL = f"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from runway.plans import airports, incremental, merges
 from runway.plans.current import current_flights, merge_flight_batch
-from runway.plans.dimensions import airline_dim, cancel_dim
+from runway.plans.dimensions import airline_dim, cancel_dim, cancellation_items
 from runway.plans.fact import clean_rows, fact_dim, has_delay_groups
 from runway.queries import flights, warehouse
 from runway.sources.landed import bind_job_columns, read_landed_csv, read_landed_rows
@@ -234,3 +234,11 @@ def test_csv_files_with_different_headers_give_the_landed_rows(spark, small_dir,
         file.write("fl_date,origin\n1/1/2020,AAA\n")
     with pytest.raises(ValueError):
         read_landed_csv(spark, path)
+
+
+def test_only_the_first_parentheses_of_the_cancellation_line_count(spark):
+    # Made-up dictionary text with empty parentheses before the list.
+    lines = spark.createDataFrame([(i, "X () (A: a, B: b)") for i in range(1, 60)], "line_no int, line string")
+    assert [tuple(r) for r in cancellation_items(spark, lines).collect()] == [(0, "")]
+    with pytest.raises(Exception, match="without a colon"):
+        cancel_dim(spark, lines).collect()
