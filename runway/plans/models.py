@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from runway.functions.clocks import clock_hour
 from runway.plans.fact import NOT_CANCELLED
+from runway.sources.sinks import checkpoint_dir, sink_parquet
 
 # Flights before this date train the models; flights on or after it are scored.
 TRAIN_CUTOFF = "2020-05-01"
@@ -38,18 +39,22 @@ def schedule_features(flights: DataFrame) -> DataFrame:
 
 
 def _pipeline(numeric: list[str], label: str) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in _CATEGORIES]
+    indexer = StringIndexer(inputCols=_CATEGORIES, outputCols=[f"{c}_ix" for c in _CATEGORIES],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in _CATEGORIES],
                             outputCols=[f"{c}_oh" for c in _CATEGORIES], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in _CATEGORIES] + numeric,
                                 outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def _train_and_score(data: DataFrame, numeric: list[str], label: str,
                      cutoff: str) -> DataFrame:
+    # Fitting reads the features several times, so the merge behind them is stored once.
+    checkpoint_dir(data.sparkSession)
+    columns = dict.fromkeys([*KEY, *_CATEGORIES, *numeric, label])
+    data = data.select(*columns).checkpoint()
     before = F.col("Flight_date") < F.lit(cutoff).cast("date")
     train, test = data.where(before), data.where(~before)
     fitted = _pipeline(numeric, label).fit(train)
@@ -74,6 +79,15 @@ def area_under_roc(scored: DataFrame, label: str = "label",
                                             F.col(label).cast("double").alias(label)))
 
 
+def store_scores(scored: DataFrame, folder: str) -> DataFrame:
+    """Write ``scores.parquet`` and, beside it, ``report.parquet`` with their number
+    and the area under the ROC curve; return the scores read back."""
+    scores = sink_parquet(scored, f"{folder}/scores.parquet")
+    sink_parquet(scores.agg(F.count(F.lit(1)).alias("scored_flights"))
+                 .withColumn("area_under_roc", F.lit(area_under_roc(scores))), f"{folder}/report.parquet")
+    return scores
+
+
 def _trailing_rate(flights: DataFrame, by: str, days: int, name: str) -> DataFrame:
     """Cancellation rate of ``by`` over the ``days`` days before each date (excluded)."""
     daily = flights.groupBy(by, "Flight_date").agg(

@@ -150,10 +150,28 @@ def _flag_missing(df: DataFrame, dim: DataFrame, dim_key: str, fact_key: str,
         .drop(f"_{flag}_key", f"_{flag}_hit")
 
 
-def flight_quality_report(rows: DataFrame, fact_rows: DataFrame, current: DataFrame,
-                          late_rows: DataFrame, airline: DataFrame, port_loc: DataFrame,
+def restated_flights(rows: DataFrame) -> DataFrame:
+    """One row, ``flights``: how many flights were landed in more than one line.
+
+    A flight has several lines if its first and last differ, which combines
+    map-side, unlike a distinct count.
+    """
+    line = F.struct("src_file", "src_line")
+    ends = keyed_versions(rows).groupBy(*FLIGHT_KEY).agg(F.min(line).alias("first"), F.max(line).alias("last"))
+    return ends.agg(F.count_if(F.col("first") != F.col("last")).alias("flights"))
+
+
+def _as_checks(totals: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    """Turn the one row of ``totals`` into a (check_name, violations) row per check."""
+    cells = [cell for name, value in checks.items() for cell in (F.lit(name), value.cast("bigint"))]
+    return totals.select(F.stack(F.lit(len(checks)), *cells).alias("check_name", "violations"))
+
+
+def flight_quality_report(rows: DataFrame, fact_rows: DataFrame, late_rows: DataFrame,
+                          airline: DataFrame, port_loc: DataFrame,
                           delay_groups: DataFrame, dist_groups: DataFrame) -> DataFrame:
-    """The ten warehouse quality checks as (check_name, violations) rows."""
+    """The ten warehouse quality checks as (check_name, violations) rows, from one
+    aggregate per source."""
     reason = quarantine_reason()
     landed = rows.agg(
         F.count(F.lit(1)).alias("landed_rows"),
@@ -175,25 +193,14 @@ def flight_quality_report(rows: DataFrame, fact_rows: DataFrame, current: DataFr
         F.count(F.when(F.col("no_dep") | F.col("no_arr"), True))
         .alias("delay_group_without_dim_rows"),
         F.count(F.when(F.col("no_dist"), True)).alias("distance_group_without_dim_rows"))
-    restated = current.agg(F.count(F.when(F.col("versions") > 1, True)).alias("restated_flights"))
     late = late_rows.agg(F.count(F.lit(1)).alias("late_rows"))
-    checks = [
-        ("landed_rows", landed, F.col("landed_rows")),
-        ("repeated_line_copies", landed, F.col("landed_rows") - F.col("_lines")),
-        ("restated_flights", restated, F.col("restated_flights")),
-        ("late_rows", late, F.col("late_rows")),
-        ("dropped_rows", landed, F.col("dropped_rows")),
-        ("quarantined_rows", landed, F.col("quarantined_rows")),
-        ("unknown_carrier_rows", fact_checks, F.col("unknown_carrier_rows")),
-        ("dest_without_airport_rows", fact_checks, F.col("dest_without_airport_rows")),
-        ("delay_group_without_dim_rows", fact_checks, F.col("delay_group_without_dim_rows")),
-        ("distance_group_without_dim_rows", fact_checks, F.col("distance_group_without_dim_rows")),
-    ]
-    out = None
-    for name, source, value in checks:
-        row = source.select(F.lit(name).alias("check_name"), value.cast("bigint").alias("violations"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    return (_as_checks(landed, {"landed_rows": F.col("landed_rows"),
+                                "repeated_line_copies": F.col("landed_rows") - F.col("_lines"),
+                                "dropped_rows": F.col("dropped_rows"),
+                                "quarantined_rows": F.col("quarantined_rows")})
+            .unionByName(_as_checks(restated_flights(rows), {"restated_flights": F.col("flights")}))
+            .unionByName(_as_checks(late, {"late_rows": F.col("late_rows")}))
+            .unionByName(_as_checks(fact_checks, {c: F.col(c) for c in fact_checks.columns})))
 
 
 # Shape of a column description line: an upper-case name, optional spaces, a colon.

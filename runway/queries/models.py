@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runway.plans import models
 from runway.plans.current import current_flights
-from runway.sources import landed
+from runway.sources import landed, sinks
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,8 +14,12 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights from May 2020 on, scored for arriving late by a model of earlier months."""
-    return models.arrival_delay_classifier(_current(spark, data_dir))
+    """Flights from May 2020 on, scored for arriving late by a model of earlier months.
+
+    The scores are stored with a report of the area under their ROC curve.
+    """
+    scored = models.arrival_delay_classifier(_current(spark, data_dir))
+    return models.store_scores(scored, sinks.shared_work_dir(spark, "arrival-delays"))
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runway.plans import airports, dimensions, quality
-from runway.plans.current import current_flights
 from runway.plans.fact import fact_dim as build_fact
 from runway.queries import sql_fragments as S
 from runway.queries.warehouse import (
@@ -183,7 +182,7 @@ def flight_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _rows(spark, data_dir)
     d = _dims(spark, data_dir)
     report = quality.flight_quality_report(
-        rows, fact_rows(spark, data_dir), current_flights(rows), quality.late_landed_rows(rows),
+        rows, fact_rows(spark, data_dir), quality.late_landed_rows(rows),
         d["airline"], d["port_loc"], d["delay_groups"], d["dist_groups"])
     return sinks.sink_parquet(report, f"{sinks.shared_work_dir(spark, 'quality')}/quality_report.parquet")
 

@@ -37,8 +37,9 @@ def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the seven tables
 
 def fact_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact table: every landed row numbered in landing order, cleaned, then filtered."""
-    return fact.fact_dim(_rows(spark, data_dir))
+    """The written fact table: every landed row numbered in landing order, cleaned, then filtered."""
+    path = f"{sinks.shared_work_dir(spark, 'fact')}/fact_dim.parquet"
+    return sinks.sink_parquet(fact.fact_dim(_rows(spark, data_dir)), path)
 
 
 FACT_DIM_SQL = S.FACT_ROWS

@@ -185,7 +185,7 @@ def test_a_dimension_reads_only_its_columns(spark, small_dir):
 
 
 def test_fact_plan_runs_no_python(spark, small_dir):
-    plan = warehouse.fact_dim(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = fact_dim(read_landed_rows(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
 
 
