@@ -33,10 +33,18 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    prints = simhash.add_fingerprints(docs.select("doc_id", "text")).select("doc_id", "fingerprint")
-    dropped = simhash.near_duplicates(prints).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Texts that share an id are judged one by one. A null id goes if its group
+    has a document with an id. Rows that repeat id and text stay together.
+    """
+    text_hash = F.xxhash64("text")
+    prints = simhash.add_fingerprints(docs.select("doc_id", "text", text_hash.alias("text_hash")))
+    groups = simhash.near_duplicates(prints.select("doc_id", "text_hash", "fingerprint"))
+    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
+    same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (text_hash == F.col("_text_hash"))
+    return docs.join(dropped, same, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
