@@ -1,10 +1,11 @@
-"""Remove repeated passages of several lines, cut at content-defined boundaries.
-
-A rolling hash over the hashes of neighbouring lines decides where a chunk
-ends. A boundary depends on the lines around it alone, so lines inserted
-further up shift no boundary, and a passage copied elsewhere falls into the
-same chunks. Chunks of two lines or more that occur more than once in the
-corpus are removed but for their first copy, after their bytes were compared.
+"""Remove passages of two lines or more that the corpus has already.
+
+Every two neighbouring lines form a chunk, so chunks overlap and a copied
+passage falls into the same chunks whatever stands around it. A passage of two
+lines is found like one of a hundred, and lines inserted further up change
+nothing. Chunks that occur more than once in the corpus are removed but for
+their first copy, after their bytes were compared. Blank lines between two
+lines belong to their chunk; they never make a single line a passage.
 """
 
 from __future__ import annotations
@@ -18,38 +19,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runway.llm.sketch import maybe_repeated, repeated_cells
-from runway.llm.windows import BASE, covered, mix
+from runway.llm.windows import Rolling, covered
 from runway.sources.sinks import checkpoint_dir
 
-# A boundary looks at this many lines; one place in four is a boundary.
-ROLLING_LINES = 2
-MEAN_LINES = 4
 CHUNKS = "doc_id long, text_hash long, first_line int, end_line int, key long, bytes binary"
 
 
-def chunks(lines: list[bytes]) -> list[tuple[int, int]]:
-    """(first line, end line) of the chunks with two lines or more."""
+def chunks(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first line and end line of the chunks, in order."""
+    filled = np.flatnonzero([bool(line.strip()) for line in lines])
+    first, end = filled[:-1], filled[1:] + 1
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
-    rolling = hashes.copy()
-    for back in range(1, ROLLING_LINES):
-        rolling[back:] += hashes[:-back] * np.uint64(pow(BASE, back, 1 << 64))
-    ends = np.flatnonzero(mix(rolling) % np.uint64(MEAN_LINES) == 0) + 1
-    bounds = np.unique(np.concatenate([[0], ends, [len(lines)]]))
-    return [(a, b) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()) if b - a > 1]
-
-
-def _keyed_chunks(text: bytes) -> tuple[np.ndarray, list[tuple[int, int]], list[bytes]]:
-    lines = text.split(b"\n")
-    spans = chunks(lines)
-    texts = [b"\n".join(lines[a:b]) for a, b in spans]
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64, len(texts)), spans, texts
+    return Rolling(hashes).parts(first, end), first, end
 
 
 def _repeated_chunks(docs: DataFrame) -> DataFrame:
     """Chunks that a sketch of the corpus estimates as repeated, with their bytes."""
     def keys(frame: pd.DataFrame) -> Iterator[np.ndarray]:
         for text in frame["text"]:
-            own, times = np.unique(_keyed_chunks(text)[0], return_counts=True)
+            own, times = np.unique(chunks(text.split(b"\n"))[0], return_counts=True)
             yield own
             # Chunks repeated within one document count as repeated too.
             yield own[times > 1]
@@ -60,10 +48,11 @@ def _repeated_chunks(docs: DataFrame) -> DataFrame:
         for frame in frames:
             rows = []
             for doc_id, text_hash, text in zip(frame["doc_id"], frame["text_hash"], frame["text"]):
-                own, spans, texts = _keyed_chunks(text)
-                rows += [(doc_id, text_hash, *spans[i], key, texts[i]) for i, key in
-                         zip(np.flatnonzero(maybe_repeated(bits.value, own)).tolist(),
-                             own[maybe_repeated(bits.value, own)].view(np.int64).tolist())]
+                lines = text.split(b"\n")
+                own, first, end = chunks(lines)
+                found = maybe_repeated(bits.value, own)
+                rows += [(doc_id, text_hash, a, b, key, b"\n".join(lines[a:b])) for key, a, b in
+                         zip(own[found].view(np.int64).tolist(), first[found].tolist(), end[found].tolist())]
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in CHUNKS.split(", ")])
 
     return docs.mapInPandas(candidates, CHUNKS)
@@ -74,7 +63,8 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     ``n_lines`` and ``n_removed_lines``.
 
     The copy with the smallest doc_id, then the first line, stays; null ids
-    come last. A hash shared by chunks with different bytes removes none of
+    come last. A chunk that shares a line with the copy that stays is no other
+    copy. A hash shared by chunks with different bytes removes none of
     them. Null texts stay null with no lines. All rows come back; rows that
     repeat id and text are one document and are cut alike. Columns of ``docs``
     with the names of the two counts are replaced.
@@ -85,11 +75,13 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     texts = docs.where(F.col("text").isNotNull()).select(
         doc_id.alias("doc_id"), text_hash.alias("text_hash"), F.col("text").cast("binary").alias("text"))
     found = _repeated_chunks(texts).checkpoint()
-    place = F.struct("doc_id", "text_hash", "first_line")
+    place = F.struct("doc_id", "text_hash", "first_line", "end_line")
     copies = (found.groupBy("key").agg(F.min(place).alias("kept"), F.max(place).alias("last"),
                                        F.min("bytes").alias("low"), F.max("bytes").alias("high"))
               .where("low = high and kept != last").select("key", "kept"))
-    spans = (found.drop("bytes").join(copies, "key").where(place != F.col("kept"))
+    apart = ((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("text_hash") != F.col("kept.text_hash"))
+             | (F.col("first_line") >= F.col("kept.end_line")))
+    spans = (found.drop("bytes").join(copies, "key").where(apart)
              .groupBy("doc_id", "text_hash")
              .agg(F.collect_set(F.struct("first_line", "end_line")).alias("_spans"))
              .withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"}))

@@ -125,6 +125,22 @@ def test_line_chunks_keep_one_copy(spark):
     assert [r.text for r in rows[6:]] == texts[6:]
 
 
+def test_short_repeated_passages_go_whole(spark):
+    texts, want = [], []
+    for length in range(2, 11):
+        passage = [f"passage of {length}, line {i}" for i in range(length)]
+        for copy in range(4):
+            before, after = ([f"{side} {length} {copy} {i}" for i in range(copy)] for side in ("before", "after"))
+            texts.append("\n".join(before + passage + after))
+            want.append("\n".join(before + after) if copy else texts[-1])
+    # One repeated line is no passage, not even beside a blank line; the first of overlapping copies stays.
+    texts += ["heading\n\nown a", "heading\n\nown b", "x\nx\nx", "x\nx\nx\nx\ny"]
+    want += ["heading\n\nown a", "heading\n\nown b", "x\nx\nx", "y"]
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], SCHEMA)
+    rows = line_chunks.remove_repeated_chunks(docs).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(want))
+
+
 def test_mix_meets_targets_and_limits(docs):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == docs.count() and max(r.copies for r in rows) <= 3
