@@ -2,8 +2,9 @@
 
 Very common terms say little about a document and very rare ones change with
 every edit, so only terms within a band of inverse document frequency count.
-The distinct terms left are sorted and hashed once for each of several random
-subsets of the lexicon. An edit that touches a few terms leaves the subsets
+The lexicon is dealt at random over a number of subsets, and the distinct terms
+left are sorted and hashed once for each subset. Every term is in one subset, so
+texts with different terms differ in their fingerprints. An edit that touches a few terms leaves the subsets
 without these terms, and their hashes, as they were. The share of equal
 hashes tells how alike two texts are.
 
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 # Terms in one of 100 documents up to one of ten count. The rarer limit also
 # bounds the lexicon: at most 100 times the distinct terms of a mean document.
 IDF_BAND = (math.log(10), math.log(100))
-# Each subset holds a random 64th of the lexicon, one or two terms of a usual text.
-SUBSETS = 32
-SUBSET_SHARE = 64
+# One or two terms of a usual text fall into each subset.
+SUBSETS = 64
+# Texts with fewer lexicon terms are hashed by all their terms: one or two common
+# terms make no two texts alike.
+LEAST_TERMS = 8
 SEPARATORS = r"[\s\p{Punct}]+"
 
 
@@ -54,21 +57,22 @@ def add_fingerprint(docs: DataFrame, words: Column, text: str = "text",
     '' for a subset without a term of the text.
 
     Equal texts get equal fingerprints; null counts as the empty text. A text
-    without any lexicon term is hashed by all its terms, so that such texts
-    match only when they have the same terms. Rows, repeated ones included,
-    and other columns stay; a column named like ``column`` is replaced.
+    with under ``LEAST_TERMS`` lexicon terms is hashed by all its terms. Rows,
+    repeated ones included, and other columns stay; a column named like
+    ``column`` is replaced.
     """
     def of_subset(subset: int) -> Column:
-        own = F.filter("_known", lambda term: F.xxhash64(term, F.lit(subset)) % SUBSET_SHARE == 0)
+        # Terms are hashes, so their low bits deal them at random.
+        own = F.filter("_used", lambda term: F.pmod(term, F.lit(SUBSETS)) == subset)
         return F.transform(F.array(own), lambda kept: F.when(
             F.size(kept) > 0, F.right(F.hex(F.xxhash64(kept)), F.lit(8))).otherwise(""))[0]
 
-    every = F.right(F.hex(F.xxhash64(F.sort_array("_terms"))), F.lit(8))
-    hashes = F.when(F.size("_known") > 0, F.array(*map(of_subset, range(SUBSETS)))).otherwise(
-        F.array_repeat(every, SUBSETS))
+    used = F.when(F.size("_known") >= LEAST_TERMS, F.col("_known")).otherwise(F.col("_terms"))
     return (docs.withColumn("_terms", terms(F.col(text)))
-            .withColumn("_known", F.sort_array(F.array_intersect("_terms", words)))
-            .withColumn(column, hashes).drop("_terms", "_known"))
+            .withColumn("_known", F.array_intersect("_terms", words))
+            .withColumn("_used", F.sort_array(used))
+            .withColumn(column, F.array(*map(of_subset, range(SUBSETS))))
+            .drop("_terms", "_known", "_used"))
 
 
 def likeness(left: Column, right: Column) -> Column:

@@ -9,6 +9,7 @@ import re
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 
 from runway.llm import credentials, imatch, line_chunks, mixing, passages, pieces, quality, simhash, suffixes
 
@@ -170,6 +171,14 @@ def test_fingerprints_match_for_equal_texts_only_partly_for_edits(docs):
     assert [r.x for r in likeness] == [1.0]
 
 
+def test_short_texts_with_different_terms_get_different_fingerprints(spark):
+    texts = [f"common{i % 10} rare{i} seldom{i}" for i in range(100)] + [f"common{i}" for i in range(10)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    words = F.array(*[F.xxhash64(F.lit(f"common{i}")) for i in range(10)])
+    prints = [tuple(r.imatch) for r in imatch.add_fingerprint(docs, words).collect()]
+    assert len(set(prints)) == len(texts) and all(map(any, prints))
+
+
 def test_next_document_runs_in_descending_order_and_wraps(unique_docs):
     rows = imatch.with_next(unique_docs.select("doc_id", unique_docs.doc_id.alias("own")), ["own"], 4).collect()
     ids = sorted((r.doc_id for r in rows), reverse=True)
