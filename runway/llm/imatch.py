@@ -37,7 +37,11 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(texts: DataFrame, band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """(term): hashes of the terms whose idf over all rows of ``texts`` is in ``band``."""
+    """(term): hashes of the terms whose idf over the distinct ``texts`` is in ``band``.
+
+    Copies do not count, or a text with many copies would lose its terms.
+    """
+    texts = texts.select("text", F.xxhash64("text").alias("_hash")).dropDuplicates(["_hash"])
     n = texts.count()
     in_docs = (texts.select(F.explode(terms(F.col("text"))).alias("term"))
                .groupBy("term").agg(F.count(F.lit(1)).alias("docs")))

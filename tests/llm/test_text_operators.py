@@ -179,6 +179,14 @@ def test_short_texts_with_different_terms_get_different_fingerprints(spark):
     assert len(set(prints)) == len(texts) and all(map(any, prints))
 
 
+def test_copies_leave_the_lexicon_as_it_is(spark):
+    pick = random.Random(4)
+    texts = [" ".join(f"word{w}" for w in pick.sample(range(300), 12)) for _ in range(200)]
+    table = lambda some: spark.createDataFrame([(t,) for t in some], "text string")
+    lexicon = lambda some: {r.term for r in imatch.lexicon(table(some)).collect()}
+    assert lexicon(texts + 100 * texts[:1]) == lexicon(texts) != set()
+
+
 def test_next_document_runs_in_descending_order_and_wraps(unique_docs):
     rows = imatch.with_next(unique_docs.select("doc_id", unique_docs.doc_id.alias("own")), ["own"], 4).collect()
     ids = sorted((r.doc_id for r in rows), reverse=True)
