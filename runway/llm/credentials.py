@@ -31,13 +31,16 @@ ACCESS_LENGTH = 20
 # Runs of 24 characters or more; the lookbehind keeps a run's start its start.
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
+# Names may follow an underscore, as in DB_USER=name.
 IDENTIFIER = re.compile(
-    r"""\b(?:access_?key_?id|client_?id|account|user(?:_?name)?|login)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
+    r"""(?<![a-z0-9])(?:access_?key_?id|client_?id|account|user(?:_?name)?|login)"""
+    r"""["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
+    re.IGNORECASE | re.ASCII)
+ENDPOINT = re.compile(
+    r"""(?<![a-z0-9])(?:[a-z][a-z0-9+]{1,11}://|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?)[\w.:@-]{4,}""",
     re.IGNORECASE | re.ASCII)
-ENDPOINT = re.compile(r"""\b(?:[a-z][a-z0-9+]{1,11}://|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?)[\w.:@-]{4,}""",
-                      re.ASCII)
 # A random-looking word: 20 characters or more with a digit and both letter cases.
-VALUE = re.compile(r"(?<![\w+/=-])(?=[a-z+/_-]*[A-Z0-9])[A-Za-z0-9+/_-]{20,}={0,2}", re.ASCII)
+VALUE = re.compile(r"(?<![\w+/-])(?=[a-z+/_-]*[A-Z0-9])[A-Za-z0-9+/_-]{20,}={0,2}", re.ASCII)
 
 PARAGRAPH_END = re.compile(r"\n[ \t\r]*\n")
 # Parts of one credential lie at most this many characters apart.

@@ -204,6 +204,20 @@ def test_weak_credential_parts_count_only_together():
     assert [k for k, _, _ in credentials.credential_spans(strong)] == ["assign", "access"]
 
 
+def test_credential_parts_are_linked_in_key_value_lines():
+    # All credentials here are made up for the test.
+    secret = "wJa1/" + "Qx7+Ab9" * 5
+    found = lambda text: [(k, text[s:e]) for k, s, e in credentials.credential_spans(text)]
+    access = "AKIA" + "A1" * 8
+    assert found(f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={secret}\nS3_HOST=store.example") == [
+        ("access", access), ("value", secret), ("endpoint", "HOST=store.example")]
+    assert found(f"export DB_USER=alice\nexport db_host=db.example\nexport DB_KEY='{secret}'") == [
+        ("identifier", "USER=alice"), ("endpoint", "host=db.example"), ("value", secret)]
+    assert found(f"aws_access_key_id=example-id\naws_secret_access_key={secret}") == [
+        ("identifier", "access_key_id=example-id"), ("value", secret)]
+    assert found(f"AWS_SECRET_ACCESS_KEY={secret}") == found("DB_USER=alice\nDB_HOST=db.example") == []
+
+
 def test_quality_is_learned_from_labels(spark):
     pick = random.Random(2)
     good = lambda: " ".join(pick.choice(WORDS) for _ in range(80)) + "."
