@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.llm import line_chunks, mixing, pieces, quality, simhash
-from runway.sources.sinks import shared_work_dir
+from runway.sources.sinks import checkpoint_dir, shared_work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,18 +33,24 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one row of each near-duplicate group: the one with the smallest id.
 
-    Texts that share an id are judged one by one. A null id goes if its group
-    has a document with an id. Rows that repeat id and text stay together.
+    Texts that share an id are judged one by one. A null id stays only if its
+    group has no other. Of rows that repeat id and text one stays.
     """
-    text_hash = F.xxhash64("text")
-    prints = simhash.add_fingerprints(docs.select("doc_id", "text", text_hash.alias("text_hash")))
-    groups = simhash.near_duplicates(prints.select("doc_id", "text_hash", "fingerprint"))
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
-    same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (text_hash == F.col("_text_hash"))
-    return docs.join(dropped, same, "left_anti").select(*docs.columns)
+    checkpoint_dir(spark)
+    hashes = {"_text_hash": F.xxhash64("text"), "_row_hash": F.xxhash64(*docs.columns)}
+    keyed = docs.withColumns(hashes)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *hashes)
+    first = (simhash.add_fingerprints(keyed.select("text", place.alias("place")))
+             .groupBy("fingerprint").agg(F.min("place").alias("place")).checkpoint())
+    # Groups are made of fingerprints, because ids may repeat.
+    groups = simhash.near_duplicates(first.select(F.col("fingerprint").alias("doc_id"), "fingerprint"))
+    kept = (groups.select("fingerprint", "component_id").join(first, "fingerprint")
+            .groupBy("component_id").agg(F.min("place").alias("place")))
+    return (keyed.dropDuplicates([*hashes])
+            .join(kept.select(*[f"place.{name}" for name in hashes]), [*hashes], "left_semi")
+            .select(*docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 
 import corpus_pipeline
+from runway.llm import simhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
 LABELS = "doc_id long, quality int"
@@ -50,7 +51,7 @@ def test_pipeline_drops_bad_and_near_copies_and_keeps_the_rest(spark, scratch_di
 
     single = corpus_pipeline.drop_near_duplicates(spark, good, path)
     left = [r.doc_id for r in single.collect() if r.text]
-    assert sorted(left) == sorted([*range(1, 120, 2), 5]) and single.columns == docs.columns
+    assert sorted(left) == [*range(1, 120, 2)] and single.columns == docs.columns
 
     model = sentencepiece.SentencePieceProcessor(
         model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
@@ -65,5 +66,20 @@ def test_texts_that_share_an_id_are_judged_one_by_one(spark, texts):
     assert sorted((r.doc_id, r.text) for r in kept) == [(2, texts[1]), (5, texts[3])]
 
 
+def test_a_near_copy_takes_no_other_text_of_its_id_along(spark, texts):
+    print_of = lambda text: simhash.fingerprint(text.encode()) % (1 << 64)
+    edits = (texts[1].replace(word, "edited", 1) for word in texts[1].split())
+    near = next(e for e in edits if 1 <= (print_of(e) ^ print_of(texts[1])).bit_count() <= 3)
+    rows = [row(2, texts[1]), row(5, near), row(5, texts[3])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(2, texts[1]), (5, texts[3])]
+
+    # Twice the same load, two versions under one id, and copies without an id.
+    rows = 2 * [*rows, row(7, texts[5]), row(7, texts[5], "other"), row(None, texts[7]), row(8, near), row(8, texts[1])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [
+        (0, texts[7]), (2, texts[1]), (5, texts[3]), (7, texts[5])]
+
+
 def test_an_empty_corpus_stays_empty(spark, scratch_dir):
     assert corpus_pipeline.run(spark, write_corpus(spark, scratch_dir, [], [])).count() == 0
