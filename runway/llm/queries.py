@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runway.llm import (credentials, imatch, line_chunks, mixing, passages, pieces, pivots, quality,
-                        simhash, suffixes)
+from runway.llm import (credentials, imatch, line_chunks, mixing, passages, pieces, pivot_search, pivots,
+                        quality, resampling, simhash, suffixes)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -118,3 +118,16 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every vector; the group's smallest id is kept."""
     linked = pivots.link_vectors(_table(spark, data_dir, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest inner products for every fiftieth vector."""
+    vectors = _table(spark, data_dir, "embeddings").select(
+        "vec_id", pivot_search.whole_numbers(F.col("embedding")).alias("vector"))
+    return pivot_search.top_scores(vectors, F.col("vec_id") % 50 == 0)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark texts."""
+    return resampling.resample(_table(spark, data_dir, "documents").select("doc_id", "text"),
+                               _table(spark, data_dir, "benchmark").select("text"))
