@@ -2,21 +2,26 @@
 
 One edit changes the letter counts of a word by little: the squared distance of
 two count vectors is 1 after an insertion or deletion and 2 after a
-replacement. Words are dealt into blocks of one length each. The matrix product
-of two blocks' letter counts gives all squared distances at once; pairs at
-most two apart are then compared letter by letter. Only blocks of equal or
-neighbouring lengths meet.
+replacement. The matrix product of two blocks' letter counts gives all squared
+distances at once; pairs at most two apart are then compared letter by letter.
+
+Blocks hold words of one length that agree in how many of their letters fall
+into each of a few letter classes. Only blocks that one edit can lead between
+meet: a word is filed under its own class counts and, for each class, under
+those with one letter less. Words an edit apart share exactly one such place.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runway.llm.components import split_large_groups, whole_groups
 from runway.sources.sinks import checkpoint_dir
 
 LETTERS = "[a-zÀ-ÿ]+"
@@ -24,8 +29,10 @@ MIN_LENGTH = 5
 MIN_COUNT = 3
 # A word's form is at least this many times as frequent as the word.
 FORM_RATIO = 2
-# Letters of all words in a block; about 5,000 words of usual length.
-BLOCK_LETTERS = 40_000
+# Letters are dealt to this many classes by code point.
+CLASSES = 8
+# Places above this many words are split over tasks.
+PLACE_ROWS = 10_000
 # Words of a block compared with another block at once.
 ROWS_AT_ONCE = 1_024
 
@@ -45,9 +52,9 @@ def frequent_words(found: DataFrame, min_length: int = MIN_LENGTH, min_count: in
             .where(F.col("n") >= min_count))
 
 
-def _code_points(words: pd.Series) -> np.ndarray:
+def _code_points(words: np.ndarray) -> np.ndarray:
     """Words of one length as a table of code points."""
-    return np.array(words.tolist(), f"<U{len(words.iloc[0])}").view(np.uint32).reshape(len(words), -1)
+    return words.astype(f"<U{len(words[0])}").view(np.uint32).reshape(len(words), -1)
 
 
 def _letter_counts(points: np.ndarray, letters: np.ndarray) -> np.ndarray:
@@ -80,46 +87,65 @@ def _near_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([a for a, _ in pairs]), np.concatenate([b for _, b in pairs])
 
 
-def _best_near(group: pd.DataFrame) -> pd.DataFrame:
-    """Of two blocks: per word its near words in the other block and the most frequent of them."""
-    # The best near word is then the one at the lowest place.
-    group = group.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
-    within = group["step"].iloc[0] == 0 and group["low"].iloc[0] == group["high"].iloc[0]
-    sides = [np.flatnonzero(group["second"] == (side and not within)) for side in (False, True)]
-    if not len(sides[0]) or not len(sides[1]):
-        return pd.DataFrame(columns=["word", "n_near", "form", "form_n"], dtype=object)
-    a, b = _near_pairs(*[_code_points(group["word"].iloc[side]) for side in sides])
-    a, b = sides[0][a], sides[1][b]
-    if not within:
-        a, b = np.append(a, b), np.append(b, a)
-    best = np.full(len(group), len(group))
-    np.minimum.at(best, a, b)
-    own = np.flatnonzero(best < len(group))
-    return pd.DataFrame({"word": group["word"].iloc[own].to_numpy(), "n_near": np.bincount(a, minlength=len(group))[own],
-                         "form": group["word"].iloc[best[own]].to_numpy(), "form_n": group["n"].iloc[best[own]].to_numpy()})
-
-
-def _block_pairs(counted: DataFrame) -> DataFrame:
-    """Every word once for each pair of blocks that its own block takes part in."""
-    sized = counted.withColumn("length", F.length("word"))
-    blocks = sized.groupBy("length").agg(
-        F.ceil(F.count(F.lit(1)) * F.col("length") / BLOCK_LETTERS).cast("int").alias("blocks")).checkpoint()
-    longer = blocks.select((F.col("length") - 1).alias("length"), F.col("blocks").alias("longer"))
-    shorter = blocks.select((F.col("length") + 1).alias("length"), F.col("blocks").alias("shorter"))
-    known = blocks.join(longer, "length", "left").join(shorter, "length", "left")
-    own = F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int")
-    upto = lambda n: F.when(F.col(n) > 0, F.sequence(F.lit(0), F.col(n) - 1)).otherwise(F.array().cast("array<int>"))
-    same = F.transform(upto("blocks"), lambda b: F.struct(
-        F.col("length").alias("from"), F.least("own", b).alias("low"), F.lit(0).alias("step"),
-        F.greatest("own", b).alias("high"), (F.col("own") > b).alias("second")))
-    up = F.transform(upto("longer"), lambda b: F.struct(
-        F.col("length").alias("from"), F.col("own").alias("low"), F.lit(1).alias("step"), b.alias("high"),
-        F.lit(False).alias("second")))
-    down = F.transform(upto("shorter"), lambda b: F.struct(
-        (F.col("length") - 1).alias("from"), b.alias("low"), F.lit(1).alias("step"), F.col("own").alias("high"),
-        F.lit(True).alias("second")))
-    return (sized.join(known, "length").withColumn("own", own)
-            .select("word", "n", F.explode(F.concat(same, up, down)).alias("pair")).select("word", "n", "pair.*"))
+def _places(counted: DataFrame) -> DataFrame:
+    """(word, n, place, less): each word under its class counts, as a hash (``less`` is -1),
+    and under those with one letter of class ``less`` left out."""
+    weight = np.random.default_rng(1).integers(1 << 62, size=CLASSES) * 2 + 1
+
+    def file(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            lengths = frame["word"].str.len().to_numpy()
+            letters = np.frombuffer("".join(frame["word"]).encode("utf-32-le"), np.uint32) % CLASSES
+            own = np.repeat(np.arange(len(frame)), lengths) * CLASSES + letters
+            counts = np.bincount(own, minlength=len(frame) * CLASSES).reshape(-1, CLASSES)
+            place = counts @ weight
+            yield frame.assign(place=place, less=-1)
+            for less in range(CLASSES):
+                has = counts[:, less] > 0
+                yield frame[has].assign(place=place[has] - weight[less], less=less)
+
+    return counted.mapInPandas(file, "word string, n long, place long, less int")
+
+
+def _pairs_of_place(words: np.ndarray, less: np.ndarray, block: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a place that are one edit apart, in both directions."""
+    short, long = np.flatnonzero(less < 0), np.flatnonzero(less >= 0)
+    found = []
+    for left, right in ((short, short), (short, long), (long, long)):
+        if len(left) and len(right):
+            a, b = _near_pairs(_code_points(words[left]), _code_points(words[right]))
+            a, b = left[a], right[b]
+            found += [(a, b), (b, a)] if left is not right else [(a, b)]
+    a, b = (np.concatenate([pair[side] for pair in found]) for side in (0, 1))
+    # Longer words of equal class counts meet at that place; blocks meet themselves on their own.
+    good = (less[a] < 0) | (less[a] != less[b])
+    if block is not None:
+        good &= block[a] != block[b]
+    return a[good], b[good]
+
+
+def _near_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per place and word with near words there: their number and the most frequent of them.
+
+    The rows of a place come in falling order of n, then by word.
+    """
+    for frame in whole_groups(frames, "list"):
+        words, less, block = (frame[c].to_numpy() for c in ("word", "less", "block"))
+        across = (frame["low_block"] != frame["high_block"]).to_numpy()
+        lists = frame["list"].to_numpy()
+        bounds = np.flatnonzero(np.concatenate([[True], lists[1:] != lists[:-1], [True]]))
+        pairs = [(np.zeros(0, np.int64),) * 2]
+        for low, high in zip(bounds[:-1], bounds[1:]):
+            if high - low > 1:
+                part = slice(low, high)
+                a, b = _pairs_of_place(words[part], less[part], block[part] if across[low] else None)
+                pairs.append((a + low, b + low))
+        a, b = (np.concatenate([pair[side] for pair in pairs]) for side in (0, 1))
+        best = np.full(len(frame), len(frame))
+        np.minimum.at(best, a, b)
+        own = np.flatnonzero(best < len(frame))
+        yield pd.DataFrame({"word": words[own], "n_near": np.bincount(a, minlength=len(frame))[own],
+                            "form": words[best[own]], "form_n": frame["n"].to_numpy()[best[own]]})
 
 
 def group_spellings(counted: DataFrame, form_ratio: int = FORM_RATIO) -> DataFrame:
@@ -136,8 +162,10 @@ def group_spellings(counted: DataFrame, form_ratio: int = FORM_RATIO) -> DataFra
     checkpoint_dir(counted.sparkSession)
     counted = counted.select("word", "n").checkpoint()
     best = F.min(F.struct((-F.col("form_n")).alias("less"), "form"))
-    near = (_block_pairs(counted).groupBy("from", "low", "step", "high")
-            .applyInPandas(_best_near, "word string, n_near long, form string, form_n long")
+    places = split_large_groups(_places(counted), "place", "word", PLACE_ROWS).withColumn(
+        "list", F.xxhash64("place", "low_block", "high_block"))
+    near = (places.repartition("list").sortWithinPartitions("list", F.desc("n"), "word")
+            .mapInPandas(_near_words, "word string, n_near long, form string, form_n long")
             .groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best")))
     is_form = -F.col("best.less") >= form_ratio * F.col("n")
     named = counted.join(near, "word", "left").select(

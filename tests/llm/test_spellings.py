@@ -44,9 +44,10 @@ def made_up_counts() -> dict[str, int]:
     return counts | {"x" * 5_000: 3, "x" * 4_999: 9, "x" * 5_001: 20, "stale": 3, "least": 7}
 
 
-@pytest.mark.parametrize("block_letters", [spellings.BLOCK_LETTERS, 150])
-def test_equals_a_comparison_of_all_pairs(spark, monkeypatch, block_letters):
-    monkeypatch.setattr(spellings, "BLOCK_LETTERS", block_letters)
+@pytest.mark.parametrize("classes, place_rows", [(spellings.CLASSES, spellings.PLACE_ROWS), (2, 5)])
+def test_equals_a_comparison_of_all_pairs(spark, monkeypatch, classes, place_rows):
+    monkeypatch.setattr(spellings, "CLASSES", classes)
+    monkeypatch.setattr(spellings, "PLACE_ROWS", place_rows)
     counts = made_up_counts()
     want = all_pairs(counts)
     assert sum(form is not None and root != form for _, form, root, *_ in want) > 5
