@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from runway.functions.text import first_token, strip_whitespace
 from runway.operators.latest import LANDING_ORDER, latest_struct_agg
+from runway.operators.similar_text import join_similar
 
 AIRPORT_DIM_COLUMNS = ["origin", "origin_city_name", "origin_state_abr", "first_seen", "last_seen"]
 
@@ -94,3 +95,14 @@ def airport_city_spellings(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.min("loaded_at").alias("first_seen"),
         F.max("loaded_at").alias("last_seen"))
     return pairs.withColumn("spellings", F.count(F.lit(1)).over(Window.partitionBy("origin")))
+
+
+def city_spelling_matches(rows: DataFrame, lookup: DataFrame, edits: int = 2) -> DataFrame:
+    """City spellings of the flight rows beside the reference cities at most ``edits`` edits away."""
+    plain = lambda text: F.lower(strip_whitespace(first_token(text)))
+    sides = F.array("ORIGIN_CITY_NAME", "DEST_CITY_NAME")
+    texts = rows.select(F.explode(sides).alias("text")).distinct()
+    cities = texts.select(plain(F.col("text")).alias("city")).distinct()
+    reference = lookup.select("airport_id", plain(F.col("city_name")).alias("lookup_city"))
+    return join_similar(cities, reference, "city", "lookup_city", edits).select(
+        "city", "airport_id", "lookup_city", "edits")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runway.functions.clocks import clock_hour
 from runway.functions.dates import month_start, week_start
 from runway.functions.numbers import lenient_int
 from runway.operators.latest import latest_per_key
@@ -114,3 +115,21 @@ def aircraft_delay_chains(current_raw: DataFrame) -> DataFrame:
     return chains.select(F.col("TAIL_NUM").alias("tail_num"), "Flight_date", "first.C_airline", "first.Flight_num",
                          "first.Origin", F.col("last.Dest").alias("last_dest"), "legs",
                          F.col("first.delay").alias("first_delay"), F.col("last.delay").alias("last_delay"))
+
+
+def carrier_delays_like_for_like(current: DataFrame) -> DataFrame:
+    """Late arrivals per carrier beside those expected from where and when it flies.
+
+    Flights are alike if they share origin, calendar month and scheduled hour.
+    They are summed by carrier and kind first; what is compared are these sums.
+    """
+    kind = ["Origin", "month", "hour"]
+    flown = current.where(F.col("ARR_delay_group").isNotNull() & F.col("CRS_DEP_time").isNotNull())
+    sums = flown.groupBy("C_airline", "Origin", month_start(F.col("Flight_date")).alias("month"),
+                         clock_hour(F.col("CRS_DEP_time")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("arrived"), F.count_if(F.col("ARR_delay_group") >= 1).alias("delayed"))
+    alike = Window.partitionBy(*kind)
+    share = F.sum("delayed").over(alike) / F.sum("arrived").over(alike)
+    per_carrier = sums.withColumn("expected", F.col("arrived") * share).groupBy("C_airline").agg(
+        F.sum("arrived").alias("arrived"), F.sum("delayed").alias("delayed"), F.sum("expected").alias("expected"))
+    return per_carrier.withColumn("ratio", _ratio(F.col("delayed"), F.col("expected")))

@@ -15,7 +15,10 @@ def read_ledger(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Every committed (src_file, run), with what else the runs recorded; None before the first."""
     try:
         return spark.read.parquet(f"{state_dir}/ledger")
-    except AnalysisException:
+    except AnalysisException as error:
+        # A first run that stopped before its entry may leave an empty folder.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

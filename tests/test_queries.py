@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from runway.queries import flights, network, quality, trends, warehouse
+from runway.queries import connections, flights, history, network, quality, trends, warehouse
 from tests.oracle import assert_same, duck
 
-PAIRS = [(module, name.removesuffix("_SQL").lower()) for module in (flights, network, quality, trends, warehouse)
+PAIRS = [(module, name.removesuffix("_SQL").lower()) for module in (connections, flights, history, network, quality, trends, warehouse)
          for name in sorted(vars(module))
          if name.endswith("_SQL") and getattr(vars(module).get(name.removesuffix("_SQL").lower()), "__module__", "")
          == module.__name__]
