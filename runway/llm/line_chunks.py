@@ -1,11 +1,14 @@
-"""Remove passages of two lines or more that the corpus has already.
-
-Every two neighbouring lines form a chunk, so chunks overlap and a copied
-passage falls into the same chunks whatever stands around it. A passage of two
-lines is found like one of a hundred, and lines inserted further up change
-nothing. Chunks that occur more than once in the corpus are removed but for
-their first copy, after their bytes were compared. Blank lines between two
-lines belong to their chunk; they never make a single line a passage.
+"""Remove passages of several lines that the corpus has already.
+
+A chunk is a short run of lines, long enough to be worth removing. Rolling
+hashes over the line hashes choose where chunks begin: of every two
+neighbouring lines, the one whose chunk has the lower hash. The choice depends
+on the lines alone, so a copied passage is cut alike whatever stands around it
+and however many lines were inserted before it.
+
+Chunks that occur more than once in the corpus are removed but for their first
+copy, after their bytes were compared. A match then grows over the lines
+beside it that equal those beside the first copy.
 """
 
 from __future__ import annotations
@@ -15,29 +18,53 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runway.llm.sketch import maybe_repeated, repeated_cells
 from runway.llm.windows import Rolling, covered
 from runway.sources.sinks import checkpoint_dir
 
-CHUNKS = "doc_id long, text_hash long, first_line int, end_line int, key long, bytes binary"
+# What a chunk has at least: lines that are not blank, and characters (about 50
+# words) without the white space around lines. Closing brackets, imports or a
+# signature are shared by unrelated texts and must stay.
+MIN_LINES = 3
+MIN_CHARS = 300
+CHUNKS = ("doc_id long, text_hash long, first_line int, end_line int, line_before int, line_after int, "
+          "hash_before long, hash_after long, key long, bytes binary")
 
 
-def chunks(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first line and end line of the chunks, in order."""
-    filled = np.flatnonzero([bool(line.strip()) for line in lines])
-    first, end = filled[:-1], filled[1:] + 1
+def chunks(lines: list[bytes]) -> pd.DataFrame:
+    """Places and hashes of the chunks of a text, in order.
+
+    ``line_before`` and ``line_after`` bound the match if it grows by a line on
+    that side; at the text's ends it cannot.
+    """
+    sizes = np.fromiter((len(line.strip()) for line in lines), np.int64, len(lines))
+    filled = np.flatnonzero(sizes)
+    upto = np.concatenate([[0], np.cumsum(sizes[filled])])
+    start = np.arange(len(filled))
+    stop = np.maximum(start + MIN_LINES, np.searchsorted(upto, upto[:-1] + MIN_CHARS))
+    start, stop = start[stop <= len(filled)], stop[stop <= len(filled)]
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
-    return Rolling(hashes).parts(first, end), first, end
+    key = Rolling(hashes).parts(filled[start], filled[stop - 1] + 1)
+    if len(key) > 1:
+        lower = key[:-1] <= key[1:]
+        chosen = np.append(lower, False) | np.insert(~lower, 0, False)
+        start, stop, key = start[chosen], stop[chosen], key[chosen]
+    first, end = filled[start], filled[stop - 1] + 1
+    before, after = filled[np.maximum(start - 1, 0)], filled[np.minimum(stop, len(filled) - 1)]
+    return pd.DataFrame({
+        "first_line": first, "end_line": end, "line_before": before, "line_after": np.maximum(after + 1, end),
+        "hash_before": np.where(before < first, hashes[before], 0).view(np.int64),
+        "hash_after": np.where(after >= end, hashes[after], 0).view(np.int64), "key": key})
 
 
 def _repeated_chunks(docs: DataFrame) -> DataFrame:
     """Chunks that a sketch of the corpus estimates as repeated, with their bytes."""
     def keys(frame: pd.DataFrame) -> Iterator[np.ndarray]:
         for text in frame["text"]:
-            own, times = np.unique(chunks(text.split(b"\n"))[0], return_counts=True)
+            own, times = np.unique(chunks(text.split(b"\n"))["key"].to_numpy(), return_counts=True)
             yield own
             # Chunks repeated within one document count as repeated too.
             yield own[times > 1]
@@ -46,14 +73,13 @@ def _repeated_chunks(docs: DataFrame) -> DataFrame:
 
     def candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = []
             for doc_id, text_hash, text in zip(frame["doc_id"], frame["text_hash"], frame["text"]):
                 lines = text.split(b"\n")
-                own, first, end = chunks(lines)
-                found = maybe_repeated(bits.value, own)
-                rows += [(doc_id, text_hash, a, b, key, b"\n".join(lines[a:b])) for key, a, b in
-                         zip(own[found].view(np.int64).tolist(), first[found].tolist(), end[found].tolist())]
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in CHUNKS.split(", ")])
+                own = chunks(lines)
+                own = own[maybe_repeated(bits.value, own["key"].to_numpy())]
+                if len(own):
+                    yield own.assign(doc_id=doc_id, text_hash=text_hash, key=own["key"].to_numpy().view(np.int64), bytes=[
+                        b"\n".join(lines[a:b]) for a, b in zip(own["first_line"], own["end_line"])])
 
     return docs.mapInPandas(candidates, CHUNKS)
 
@@ -64,8 +90,9 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
 
     The copy with the smallest doc_id, then the first line, stays; null ids
     come last. A chunk that shares a line with the copy that stays is no other
-    copy. A hash shared by chunks with different bytes removes none of
-    them. Null texts stay null with no lines. All rows come back; rows that
+    copy, and only matches with other documents grow. A hash shared by chunks
+    with different bytes removes none of them. Every passage that is a line
+    longer than a chunk is found; one that is exactly a chunk may be missed. Null texts stay null with no lines. All rows come back; rows that
     repeat id and text are one document and are cut alike. Columns of ``docs``
     with the names of the two counts are replaced.
     """
@@ -75,15 +102,20 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     texts = docs.where(F.col("text").isNotNull()).select(
         doc_id.alias("doc_id"), text_hash.alias("text_hash"), F.col("text").cast("binary").alias("text"))
     found = _repeated_chunks(texts).checkpoint()
-    place = F.struct("doc_id", "text_hash", "first_line", "end_line")
+    place = F.struct("doc_id", "text_hash", "first_line", "end_line", "hash_before", "hash_after")
     copies = (found.groupBy("key").agg(F.min(place).alias("kept"), F.max(place).alias("last"),
                                        F.min("bytes").alias("low"), F.max("bytes").alias("high"))
               .where("low = high and kept != last").select("key", "kept"))
-    apart = ((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("text_hash") != F.col("kept.text_hash"))
-             | (F.col("first_line") >= F.col("kept.end_line")))
+    other = (F.col("doc_id") != F.col("kept.doc_id")) | (F.col("text_hash") != F.col("kept.text_hash"))
+    apart = other | (F.col("first_line") >= F.col("kept.end_line"))
+
+    def grown(side: str, line: str) -> Column:
+        same = F.col(f"hash_{side}") == F.col(f"kept.hash_{side}")
+        return F.when(other & same, F.col(f"line_{side}")).otherwise(F.col(line)).alias(line)
+
+    span = F.struct(grown("before", "first_line"), grown("after", "end_line"))
     spans = (found.drop("bytes").join(copies, "key").where(apart)
-             .groupBy("doc_id", "text_hash")
-             .agg(F.collect_set(F.struct("first_line", "end_line")).alias("_spans"))
+             .groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("_spans"))
              .withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"}))
 
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:

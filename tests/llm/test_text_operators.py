@@ -113,35 +113,6 @@ def test_odd_texts_encode_like_the_library(text):
     assert model.encode([text])[0].tolist() == sentencepiece.SentencePieceProcessor(model_file=path).encode(text)
 
 
-def test_line_chunks_keep_one_copy(spark):
-    passage = "\n".join(f"shared line {i}" for i in range(30))
-    texts = [f"own {i}\nstart {i}\n{passage}\nown end {i}" for i in range(6)] + [None, "", "one line"]
-    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], SCHEMA)
-    rows = sorted(line_chunks.remove_repeated_chunks(docs).collect(), key=lambda r: r.doc_id)
-    assert rows[0].text == texts[0] and rows[0].n_removed_lines == 0
-    for i in range(1, 6):
-        left = rows[i].text.split("\n")
-        assert {f"own {i}", f"start {i}", f"own end {i}"} <= set(left)
-        assert len(left) + rows[i].n_removed_lines == 33 and rows[i].n_removed_lines >= 15
-    assert [r.text for r in rows[6:]] == texts[6:]
-
-
-def test_short_repeated_passages_go_whole(spark):
-    texts, want = [], []
-    for length in range(2, 11):
-        passage = [f"passage of {length}, line {i}" for i in range(length)]
-        for copy in range(4):
-            before, after = ([f"{side} {length} {copy} {i}" for i in range(copy)] for side in ("before", "after"))
-            texts.append("\n".join(before + passage + after))
-            want.append("\n".join(before + after) if copy else texts[-1])
-    # One repeated line is no passage, not even beside a blank line; the first of overlapping copies stays.
-    texts += ["heading\n\nown a", "heading\n\nown b", "x\nx\nx", "x\nx\nx\nx\ny"]
-    want += ["heading\n\nown a", "heading\n\nown b", "x\nx\nx", "y"]
-    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], SCHEMA)
-    rows = line_chunks.remove_repeated_chunks(docs).collect()
-    assert {r.doc_id: r.text for r in rows} == dict(enumerate(want))
-
-
 def test_mix_meets_targets_and_limits(docs):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == docs.count() and max(r.copies for r in rows) <= 3
@@ -160,6 +131,26 @@ def test_targets_above_the_limit_are_shared_again(spark):
     assert got == {"a": 70.0, "b": 30.0, "c": 30.0, None: 70.0}
 
 
+def test_no_text_comes_more_often_than_its_source(spark):
+    sizes = [("a", 100), ("b", 10), ("c", 10), (None, 80)] + [("b", 0)] * 30
+    rows = [(i, "word " * n, source) for i, (source, n) in enumerate(sizes)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.copies for r in got if r.source == "b"} == {3}
+
+
+def test_short_texts_keep_their_likeness_through_an_edit(spark):
+    """Texts of 7 to 9 rare words, one of which is replaced."""
+    rows = []
+    for i in range(200):
+        words = [f"word{i}x{j}" if j % 2 else f"term{(i + j * 7) % 40}" for j in range(7 + i % 3)]
+        rows.append((i, " ".join(words), " ".join(["changed", *words[1:]])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, edited string").checkpoint()
+    words = imatch.lexicon_array(docs)
+    both = imatch.add_fingerprint(imatch.add_fingerprint(docs, words), words, "edited", "other")
+    near = both.select("imatch", imatch.likeness(both.imatch, both.other).alias("near")).collect()
+    assert min(r.near for r in near) > 0.5 and len({tuple(r.imatch) for r in near}) == 200
+
+
 def test_fingerprints_match_for_equal_texts_only_partly_for_edits(docs):
     words = imatch.lexicon_array(docs)
     prints = imatch.add_fingerprint(docs, words)

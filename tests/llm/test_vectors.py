@@ -32,6 +32,21 @@ def test_links_equal_those_of_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in range(200, 206))
 
 
+def test_a_dense_group_keeps_its_links(spark):
+    """A third of the vectors are near copies of one another."""
+    pick = np.random.default_rng(6)
+    table = pick.normal(size=(1_800, 64))
+    table[::3] = table[0] + pick.normal(size=(600, 64)) * 0.24
+    vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(table)],
+                                    "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r for r in pivots.link_vectors(vectors).collect()}
+    unit = table / np.linalg.norm(table, axis=1, keepdims=True)
+    close = unit @ unit.T >= pivots.MIN_COSINE
+    np.fill_diagonal(close, False)
+    found = sum(r.n_links for r in got.values())
+    assert 0.9 * close.sum() <= found <= close.sum() and 100_000 < close.sum() < 350_000
+
+
 def test_an_empty_table_has_no_links(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert pivots.link_vectors(empty).count() == 0
