@@ -4,9 +4,13 @@ Very common terms say little about a document and very rare ones change with
 every edit, so only terms within a band of inverse document frequency count.
 The lexicon is dealt at random over a number of subsets, and the distinct terms
 left are sorted and hashed once for each subset. Every term is in one subset, so
-texts with different terms differ in their fingerprints. An edit that touches a few terms leaves the subsets
-without these terms, and their hashes, as they were. The share of equal
-hashes tells how alike two texts are.
+texts with different terms differ in their fingerprints. An edit that touches a
+few terms leaves the subsets without these terms, and their hashes, as they
+were. The share of equal hashes tells how alike two texts are.
+
+A subset in which a text has no lexicon term is hashed by the text's other
+terms that belong to it, so that short texts and rare vocabulary have
+fingerprints too.
 
 Everything runs as built-in column functions; terms are carried as 64-bit
 hashes.
@@ -24,9 +28,6 @@ from pyspark.sql import functions as F
 IDF_BAND = (math.log(10), math.log(100))
 # One or two terms of a usual text fall into each subset.
 SUBSETS = 64
-# Texts with fewer lexicon terms are hashed by all their terms: one or two common
-# terms make no two texts alike.
-LEAST_TERMS = 8
 SEPARATORS = r"[\s\p{Punct}]+"
 
 
@@ -41,9 +42,10 @@ def lexicon(texts: DataFrame, band: tuple[float, float] = IDF_BAND) -> DataFrame
 
     Copies do not count, or a text with many copies would lose its terms.
     """
-    texts = texts.select("text", F.xxhash64("text").alias("_hash")).dropDuplicates(["_hash"])
+    # Terms are hashes, which take far less room in the shuffle than the texts.
+    texts = texts.select(terms(F.col("text")).alias("terms"), F.xxhash64("text").alias("_hash")).dropDuplicates(["_hash"])
     n = texts.count()
-    in_docs = (texts.select(F.explode(terms(F.col("text"))).alias("term"))
+    in_docs = (texts.select(F.explode("terms").alias("term"))
                .groupBy("term").agg(F.count(F.lit(1)).alias("docs")))
     idf = F.log(F.lit(float(max(n, 1))) / F.col("docs"))
     return in_docs.where(idf.between(*band)).select("term")
@@ -60,23 +62,21 @@ def add_fingerprint(docs: DataFrame, words: Column, text: str = "text",
     """Add ``column``: one hash per lexicon subset as an array of hex strings,
     '' for a subset without a term of the text.
 
-    Equal texts get equal fingerprints; null counts as the empty text. A text
-    with under ``LEAST_TERMS`` lexicon terms is hashed by all its terms. Rows,
-    repeated ones included, and other columns stay; a column named like
-    ``column`` is replaced.
+    Equal texts get equal fingerprints; null counts as the empty text. Rows,
+    repeated ones included, and other columns stay, but for columns named
+    ``column``, ``_terms`` or ``_known``.
     """
     def of_subset(subset: int) -> Column:
         # Terms are hashes, so their low bits deal them at random.
-        own = F.filter("_used", lambda term: F.pmod(term, F.lit(SUBSETS)) == subset)
-        return F.transform(F.array(own), lambda kept: F.when(
-            F.size(kept) > 0, F.right(F.hex(F.xxhash64(kept)), F.lit(8))).otherwise(""))[0]
+        own = lambda kept: F.filter(kept, lambda term: F.pmod(term, F.lit(SUBSETS)) == subset)
+        hashed = lambda kept, other: F.transform(F.array(own(kept)), lambda found: F.when(
+            F.size(found) > 0, F.right(F.hex(F.xxhash64(found)), F.lit(8))).otherwise(other))[0]
+        return hashed("_known", hashed("_terms", F.lit("")))
 
-    used = F.when(F.size("_known") >= LEAST_TERMS, F.col("_known")).otherwise(F.col("_terms"))
-    return (docs.withColumn("_terms", terms(F.col(text)))
+    return (docs.withColumn("_terms", F.sort_array(terms(F.col(text))))
             .withColumn("_known", F.array_intersect("_terms", words))
-            .withColumn("_used", F.sort_array(used))
             .withColumn(column, F.array(*map(of_subset, range(SUBSETS))))
-            .drop("_terms", "_known", "_used"))
+            .drop("_terms", "_known"))
 
 
 def likeness(left: Column, right: Column) -> Column:
