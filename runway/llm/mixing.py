@@ -138,7 +138,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
         (coarse == F.col("c.last_coarse")) & (fine <= F.col("c.last_fine")))
     return docs.alias("d").join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source"))).select(
         *kept, word_count(F.col("d.text")).alias("size"), F.col("c.source_size"), F.col("c.target"),
-        (F.col("c.repeats") + once_more.cast("int")).alias("copies"))
+        # A source at its limit has no budget left, not even for texts without words.
+        F.least(F.col("c.repeats") + once_more.cast("int"), F.lit(max_repeats)).alias("copies"))
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:

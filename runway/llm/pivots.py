@@ -21,10 +21,14 @@ from runway.llm.components import Forest, connected_components, split_large_grou
 from runway.sources.sinks import checkpoint_dir
 
 MIN_COSINE = 0.93
-# The pivots are a bounded sample: the vectors with the lowest hashed ids.
-PIVOTS = 256
+# One pivot for so many vectors keeps the inverted lists at one length as the
+# table grows. Pivots are a bounded sample: the vectors with the lowest hashed ids.
+VECTORS_A_PIVOT = 40
+PIVOTS = (256, 16_384)
 NEAREST = 12
-SHARED = 2
+SHARED = 1
+# Of pivots as alike as this one is kept, or a dense group would have most of them.
+ALIKE_PIVOTS = 0.8
 # Inverted lists above this size are split over tasks.
 LIST_ROWS = 4_000
 # Rows of a list compared with all others at once.
@@ -47,10 +51,19 @@ def usable(vector: np.ndarray | None) -> bool:
     return bool(np.isfinite(values).all() and values.any())
 
 
+def apart(vectors: np.ndarray, alike: float = ALIKE_PIVOTS) -> np.ndarray:
+    """The unit vectors that are not alike to an earlier one that stays."""
+    kept = np.ones(len(vectors), bool)
+    for i in range(len(vectors)):
+        if kept[i]:
+            kept[i + 1:] &= vectors[i + 1:] @ vectors[i] < alike
+    return vectors[kept]
+
+
 def _described(vectors: DataFrame, pivots: int, nearest: int) -> DataFrame:
     """Add ``near``: the numbers of the nearest pivots, nearest first."""
     sample = vectors.orderBy(F.xxhash64("node"), "node").limit(pivots).select("embedding").toPandas()
-    by_length = {n: unit(list(own)) for n, own in sample["embedding"].groupby(sample["embedding"].map(len))}
+    by_length = {n: apart(unit(list(own))) for n, own in sample["embedding"].groupby(sample["embedding"].map(len))}
 
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
@@ -65,25 +78,36 @@ def _described(vectors: DataFrame, pivots: int, nearest: int) -> DataFrame:
     return vectors.withColumn("near", F.pandas_udf(describe, "array<int>")("embedding"))
 
 
-def _list_links(min_cosine: float, shared: int, pivots: int):
+def _shares(near: np.ndarray, rows: np.ndarray, others: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of each pair of rows: how many pivots they share, and whether one of them is lower than ``below``."""
+    used, place = np.unique(near, return_inverse=True)
+    member = np.zeros((len(near), len(used)), np.float32)
+    np.put_along_axis(member, place.reshape(near.shape), 1, axis=1)
+    lower = member[:, used < below]
+    return member[rows] @ member[others].T, lower[rows] @ lower[others].T > 0
+
+
+def _list_links(min_cosine: float, shared: int):
     """Per vector of an inverted list: vectors it links to, and a root it is linked with."""
     def in_list(group: pd.DataFrame) -> pd.DataFrame:
-        vectors, n = unit(list(group["embedding"])), len(group)
-        member = np.zeros((n, pivots), np.float32)
-        for row, near in enumerate(group["near"]):
-            member[row, near] = 1
-        # A pair that shares a lower pivot is counted in that pivot's list.
-        lower = member[:, :group["pivot"].iloc[0]]
+        vectors, near, n = unit(list(group["embedding"])), np.stack(group["near"]), len(group)
         own, copies = group["block"].to_numpy(), group["copies"].to_numpy()
         across = group["low_block"].iloc[0] != group["high_block"].iloc[0]
         forest, links = Forest(n), np.zeros(n, np.int64)
         for i in range(0, n, ROWS_AT_ONCE):
             part = slice(i, i + ROWS_AT_ONCE)
-            close = (vectors[part] @ vectors.T >= min_cosine) & (member[part] @ member.T >= shared)
-            close &= lower[part] @ lower.T == 0
+            close = vectors[part] @ vectors.T >= min_cosine
             if across:
                 close &= own[part, None] != own[None, :]
             close[np.arange(close.shape[0]), np.arange(i, i + close.shape[0])] = False
+            rows, others = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+            if not len(rows):
+                continue
+            # A pair that shares a lower pivot is counted in that pivot's list.
+            some = np.union1d(rows + i, others)
+            times, before = _shares(near[some], np.searchsorted(some, rows + i), np.searchsorted(some, others),
+                                    group["pivot"].iloc[0])
+            close[np.ix_(rows, others)] &= (times >= shared) & ~before
             links[part] = close @ copies
             a, b = np.nonzero(close)
             forest.link(a + i, b)
@@ -99,7 +123,7 @@ def _list_links(min_cosine: float, shared: int, pivots: int):
     return links
 
 
-def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int = PIVOTS,
+def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: tuple[int, int] = PIVOTS,
                  nearest: int = NEAREST, shared: int = SHARED) -> DataFrame:
     """Per row of (vec_id, embedding, label): vec_id, ``n_links``, ``component_id``.
 
@@ -109,7 +133,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int
     null label or an unusable vector link with nothing. Equal vectors are
     merged before the search and count as links of each other, repeated ids
     included. A pair is missed if it shares fewer than ``shared`` of its
-    ``nearest`` pivots.
+    ``nearest`` pivots. ``pivots`` are the least and the most pivots to use.
     """
     checkpoint_dir(vectors.sparkSession)
 
@@ -121,12 +145,13 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, pivots: int
     rows = vectors.select("vec_id", "label", "embedding", (F.col("label").isNotNull() & ok("embedding")).alias("ok"))
     merged = rows.where("ok").groupBy("label", "embedding").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    postings = _described(merged, pivots, nearest).withColumn("pivot", F.explode("near")).withColumn(
+    wanted = min(max(merged.count() // VECTORS_A_PIVOT, pivots[0]), pivots[1])
+    postings = _described(merged, wanted, nearest).withColumn("pivot", F.explode("near")).withColumn(
         "list", F.xxhash64("label", "pivot", F.size("embedding")))
     lists = split_large_groups(postings, "list", "node", LIST_ROWS).withColumn(
         "list", F.xxhash64("list", "low_block", "high_block"))
     found = (lists.drop("label").repartition("list").sortWithinPartitions("list")
-             .mapInPandas(_list_links(min_cosine, shared, pivots), "node long, links long, root long").checkpoint())
+             .mapInPandas(_list_links(min_cosine, shared), "node long, links long, root long").checkpoint())
     components = connected_components(found.select(F.col("node").alias("src"), F.col("root").alias("dst")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = (merged.join(counts, "node", "left").join(components, "node", "left")
