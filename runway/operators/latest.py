@@ -37,6 +37,17 @@ def latest_per_key(df: DataFrame, key: list[str], values: list[str],
     return grouped.select(*key, *[F.col(f"_latest.{v}").alias(v) for v in values], *extras)
 
 
+def latest_columns(df: DataFrame, key: list[str], values: list[str],
+                   order: list[str] = LANDING_ORDER, extra_aggs: list[Column] | None = None) -> DataFrame:
+    """Like :func:`latest_per_key`, with an aggregate of its own for each of ``values``.
+
+    The optimiser drops those that a report does not read, and with them their
+    columns from the scan. For readers of most columns one struct is cheaper.
+    """
+    place = F.struct(*order)
+    return df.groupBy(*key).agg(*[F.max_by(v, place).alias(v) for v in values], *(extra_aggs or []))
+
+
 def latest_struct_agg(order: list[str], values: list[str], name: str) -> Column:
     """Aggregate picking the row with the greatest ordering tuple, as a struct."""
     return F.max(latest_struct(order, values)).alias(name)

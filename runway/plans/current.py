@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runway.operators.latest import LANDING_ORDER, latest_per_key
+from runway.operators.latest import LANDING_ORDER, latest_columns, latest_per_key
 from runway.plans.fact import CLEAN_COLUMNS, clean_rows
 
 FLIGHT_KEY = ["Flight_date", "C_airline", "Flight_num", "Origin"]
@@ -36,16 +36,18 @@ def keyed_versions(rows: DataFrame, raw: list[str] | None = None) -> DataFrame:
                          & F.col("Flight_num").isNotNull() & F.col("Origin").isNotNull())
 
 
-def current_flights(rows: DataFrame, raw: list[str] | None = None) -> DataFrame:
+def current_flights(rows: DataFrame, raw: list[str] | None = None, whole: bool = False) -> DataFrame:
     """The latest version of every flight, with the winner's ``raw`` landed columns.
 
     Output: :data:`CURRENT_COLUMNS`, then ``src_line`` and the ``raw`` columns.
+    Set ``whole`` where most of them are read.
     """
     versions = keyed_versions(rows, raw)
     raw_values = [c for c in (raw or []) if c not in LANDING_ORDER]
     values = _VALUE_COLUMNS + LANDING_ORDER + raw_values
     count = F.count_distinct("src_file", "src_line").alias("versions")
-    latest = latest_per_key(versions, FLIGHT_KEY, values, extra_aggs=[count])
+    merge = latest_per_key if whole else latest_columns
+    latest = merge(versions, FLIGHT_KEY, values, extra_aggs=[count])
     return latest.select(*CURRENT_COLUMNS, "src_line", *raw_values)
 
 
@@ -57,7 +59,7 @@ def merge_flight_batch(batch_rows: DataFrame, current: DataFrame | None = None)
     newer version replaces an older one, never the reverse, and version counts
     add up.
     """
-    incoming = current_flights(batch_rows)
+    incoming = current_flights(batch_rows, whole=True)
     if current is None:
         return incoming
     merged = latest_per_key(current.unionByName(incoming), FLIGHT_KEY, _VALUE_COLUMNS + LANDING_ORDER,

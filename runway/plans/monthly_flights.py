@@ -61,7 +61,7 @@ def store_by_month(spark: SparkSession, rows: DataFrame, state_dir: str) -> int:
     Rows with a NULL in the flight key are ignored; without any flight there is
     nothing to begin with, which is an error.
     """
-    flights = current_flights(rows).drop("src_line").withColumns({c: F.lit(1) for c in RUN_COLUMNS})
+    flights = current_flights(rows, whole=True).drop("src_line").withColumns({c: F.lit(1) for c in RUN_COLUMNS})
     _commit(spark, flights, rows.select("src_file").distinct(), state_dir, 1)
     return 1
 
@@ -83,7 +83,7 @@ def load_file(spark: SparkSession, rows: DataFrame, src_file: str, state_dir: st
         fresh = fresh.withColumn("loaded_at", F.lit(None).cast("timestamp"))
     files = spark.range(1).select(F.lit(src_file).alias("src_file"))
     checkpoint_dir(spark)
-    incoming = (current_flights(fresh).drop("src_line")
+    incoming = (current_flights(fresh, whole=True).drop("src_line")
                 .withColumns({c: F.lit(run) for c in RUN_COLUMNS}).checkpoint())
     touched = {r[0] for r in incoming.select(month_start(F.col("Flight_date"))).distinct().collect()}
     if not touched:
