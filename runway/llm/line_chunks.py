@@ -14,6 +14,7 @@ beside it that equal those beside the first copy.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,18 +35,32 @@ CHUNKS = ("doc_id long, text_hash long, first_line int, end_line int, line_befor
           "hash_before long, hash_after long, key long, bytes binary")
 
 
-def chunks(lines: list[bytes]) -> pd.DataFrame:
+class Chunks(NamedTuple):
+    first_line: np.ndarray
+    end_line: np.ndarray
+    line_before: np.ndarray
+    line_after: np.ndarray
+    hash_before: np.ndarray
+    hash_after: np.ndarray
+    key: np.ndarray
+
+
+def chunks(lines: list[bytes]) -> Chunks:
     """Places and hashes of the chunks of a text, in order.
 
     ``line_before`` and ``line_after`` bound the match if it grows by a line on
     that side; at the text's ends it cannot.
     """
+    if len(lines) < MIN_LINES:
+        return Chunks(*[np.zeros(0, np.int64)] * 7)
     sizes = np.fromiter((len(line.strip()) for line in lines), np.int64, len(lines))
     filled = np.flatnonzero(sizes)
     upto = np.concatenate([[0], np.cumsum(sizes[filled])])
     start = np.arange(len(filled))
     stop = np.maximum(start + MIN_LINES, np.searchsorted(upto, upto[:-1] + MIN_CHARS))
     start, stop = start[stop <= len(filled)], stop[stop <= len(filled)]
+    if not len(start):
+        return Chunks(*[np.zeros(0, np.int64)] * 7)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
     key = Rolling(hashes).parts(filled[start], filled[stop - 1] + 1)
     if len(key) > 1:
@@ -54,17 +69,16 @@ def chunks(lines: list[bytes]) -> pd.DataFrame:
         start, stop, key = start[chosen], stop[chosen], key[chosen]
     first, end = filled[start], filled[stop - 1] + 1
     before, after = filled[np.maximum(start - 1, 0)], filled[np.minimum(stop, len(filled) - 1)]
-    return pd.DataFrame({
-        "first_line": first, "end_line": end, "line_before": before, "line_after": np.maximum(after + 1, end),
-        "hash_before": np.where(before < first, hashes[before], 0).view(np.int64),
-        "hash_after": np.where(after >= end, hashes[after], 0).view(np.int64), "key": key})
+    hashes = hashes.view(np.int64)
+    return Chunks(first, end, before, np.maximum(after + 1, end), np.where(before < first, hashes[before], 0),
+                  np.where(after >= end, hashes[after], 0), key.view(np.int64))
 
 
 def _repeated_chunks(docs: DataFrame) -> DataFrame:
     """Chunks that a sketch of the corpus estimates as repeated, with their bytes."""
     def keys(frame: pd.DataFrame) -> Iterator[np.ndarray]:
         for text in frame["text"]:
-            own, times = np.unique(chunks(text.split(b"\n"))["key"].to_numpy(), return_counts=True)
+            own, times = np.unique(chunks(text.split(b"\n")).key.view(np.uint64), return_counts=True)
             yield own
             # Chunks repeated within one document count as repeated too.
             yield own[times > 1]
@@ -73,13 +87,19 @@ def _repeated_chunks(docs: DataFrame) -> DataFrame:
 
     def candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for doc_id, text_hash, text in zip(frame["doc_id"], frame["text_hash"], frame["text"]):
+            found, row_of, content = [Chunks(*[np.zeros(0, np.int64)] * 7)], [], []
+            for row, text in enumerate(frame["text"]):
                 lines = text.split(b"\n")
                 own = chunks(lines)
-                own = own[maybe_repeated(bits.value, own["key"].to_numpy())]
-                if len(own):
-                    yield own.assign(doc_id=doc_id, text_hash=text_hash, key=own["key"].to_numpy().view(np.int64), bytes=[
-                        b"\n".join(lines[a:b]) for a, b in zip(own["first_line"], own["end_line"])])
+                if len(own.key):
+                    repeated = maybe_repeated(bits.value, own.key.view(np.uint64))
+                    found.append(Chunks(*[column[repeated] for column in own]))
+                    ends = zip(found[-1].first_line.tolist(), found[-1].end_line.tolist())
+                    content += [b"\n".join(lines[a:b]) for a, b in ends]
+                    row_of += [row] * (len(content) - len(row_of))
+            ids = frame[["doc_id", "text_hash"]].iloc[row_of].reset_index(drop=True)
+            columns = dict(zip(Chunks._fields, map(np.concatenate, zip(*found))))
+            yield ids.assign(**columns, bytes=content)
 
     return docs.mapInPandas(candidates, CHUNKS)
 

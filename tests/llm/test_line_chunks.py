@@ -38,7 +38,7 @@ def test_equals_a_plain_version_of_the_rule(spark):
     found = []
     for doc, text in enumerate(texts):
         lines = (text or "").encode().split(b"\n")
-        for c in line_chunks.chunks(lines).itertuples():
+        for c in map(line_chunks.Chunks._make, zip(*line_chunks.chunks(lines))):
             content = tuple(lines[c.first_line:c.end_line])
             places.setdefault(content, (doc, c))
             found.append((doc, c, content))
