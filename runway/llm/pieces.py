@@ -5,6 +5,12 @@ falls into words that merge independently. The distinct words of a batch lie
 in one flat symbol array. Each round finds the best pair of every word,
 merges its leftmost occurrences at once, and compacts the array; words without
 a pair left drop out.
+
+Rounds grow with the length of a word, so long words (runs of spaces, encoded
+data, scripts without spaces) are first cut where no merge can reach across.
+Merges happen in order of rank, then from left to right, on both sides of a cut
+alike. So whether one crosses it depends only on the two symbols beside it, and
+merging these two alone shows it.
 """
 
 from __future__ import annotations
@@ -23,6 +29,8 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Words remembered by a worker between batches; beyond it, it starts anew.
 REMEMBERED_WORDS = 100_000
+# Characters of a word merged in one piece; longer ones are cut.
+LONG_WORD = 64
 # Texts split into words at once.
 TEXTS_AT_ONCE = 100
 NEVER = np.iinfo(np.int64).max
@@ -47,6 +55,7 @@ class PieceModel:
         symbols = dict(pieces)
         for char in sorted({c for p in pieces for c in p}):
             symbols.setdefault(char, size + len(symbols))
+        self.neighbours = {p[k:k + 2] for p in pieces for k in range(len(p) - 1)}
         self.other = size + len(symbols) + 1
         self.char_symbol = np.full(0x110000, self.other, np.int32)
         for piece, i in symbols.items():
@@ -76,7 +85,10 @@ class PieceModel:
         for i in special:
             self.surface[i] = " ⁇ ".encode() if reader.is_unknown(i) else b""
         self.size = size
+        self.lengths = np.ones(self.other, np.int64)
+        self.lengths[list(symbols.values())] = [len(s) for s in symbols]
         self.words: dict[str, bytes] = {}
+        self.cuts: dict[str, list[str]] = {}
 
     def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of all words after every merge, and the word of each symbol."""
@@ -133,9 +145,58 @@ class PieceModel:
                 else chr(int(np.flatnonzero(self.char_symbol == symbol)[0])))
         return [self.bytes_at[b] for b in char.encode("utf-8", "surrogatepass")]
 
+    def _symbols_of(self, parts: list[str]) -> list[list[str]]:
+        """The text of each part's symbols after every merge."""
+        fresh = list(set(parts).difference(self.cuts))
+        if fresh:
+            symbols, part = self._merge(fresh)
+            ends = np.cumsum(self.lengths[symbols]).tolist()
+            joined, found = "".join(fresh), [[] for _ in fresh]
+            for i, a, b in zip(part.tolist(), [0, *ends], ends):
+                found[i].append(joined[a:b])
+            self.cuts.update(zip(fresh, found))
+        return [self.cuts[p] for p in parts]
+
+    def _cut(self, word: str) -> list[str]:
+        """A long word as parts that merge independently."""
+        places = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.neighbours]
+        parts = []
+        for a, b in zip([0, *places], [*places, len(word)]):
+            parts += [word[a:b]] if b - a <= LONG_WORD else self._cut_between_symbols(word[a:b])
+        return parts
+
+    def _cut_between_symbols(self, part: str) -> list[str]:
+        """The symbols of a part of any length, settled block by block.
+
+        Where the last symbol so far would merge into the next block, it is
+        merged anew together with that block.
+        """
+        if len(self.cuts) > REMEMBERED_WORDS:
+            self.cuts.clear()
+        blocks = [part[i:i + LONG_WORD] for i in range(0, len(part), LONG_WORD)]
+        merged = self._symbols_of(blocks)
+        # Most of what the steps below ask for, merged at once.
+        meeting = [[a[-1], b[0]] for a, b in zip(merged, merged[1:])]
+        joined = self._symbols_of(["".join(m) for m in meeting])
+        self._symbols_of([m[0] + b for m, j, b in zip(meeting, joined, blocks[1:]) if j != m])
+        settled: list[str] = []
+        for block, symbols in zip(blocks, merged):
+            while settled and self._symbols_of([settled[-1] + symbols[0]])[0] != [settled[-1], symbols[0]]:
+                block = settled.pop() + block
+                symbols = self._symbols_of([block])[0]
+            settled += symbols
+        return settled
+
+    def _split(self, text: str) -> list[str]:
+        """The parts of a text that merge independently."""
+        words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        if max(map(len, words), default=0) <= LONG_WORD:
+            return words
+        return [part for word in words for part in (self._cut(word) if len(word) > LONG_WORD else [word])]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, without begin or end ids."""
-        split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        split = [self._split(t) for t in texts]
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         fresh = set().union(*split).difference(self.words)

@@ -113,6 +113,17 @@ def test_odd_texts_encode_like_the_library(text):
     assert model.encode([text])[0].tolist() == sentencepiece.SentencePieceProcessor(model_file=path).encode(text)
 
 
+@pytest.mark.parametrize("part", [" ", "ACGT", "the", "-=", "abcdefghijklmnopqrstuvwxyz", "日本語", "0123456789", "a b", "é"])
+def test_very_long_words_encode_like_the_library(part):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        model = pieces.PieceModel(file.read())
+    drawn = "".join(random.Random(3).choices(part, k=20_000))
+    texts = [drawn, "|" + part * 5_000 + "end", ""]
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert [ids.tolist() for ids in model.encode(texts)] == [library.encode(t) for t in texts]
+
+
 def test_mix_meets_targets_and_limits(docs):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == docs.count() and max(r.copies for r in rows) <= 3
