@@ -7,8 +7,11 @@ ignoring case, and never by position.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,9 @@ JOB_COLUMNS = [
 # Where a landed line came from: file name and 1-based data line.
 LINEAGE_COLUMNS = ["src_file", "src_line"]
 
+# CSV files whose headers are read at the same time.
+HEADERS_AT_ONCE = 16
+
 LANDED_TABLE = "ontime_rows"
 DICTIONARY_TABLE = "dictionary_lines"
 AIRPORT_LOOKUP_TABLE = "airport_lookup"
@@ -74,14 +80,20 @@ def bind_job_columns(df: DataFrame, keep_lineage: bool = True) -> DataFrame:
     return df.select([F.col(f"`{a}`").alias(w) for a, w in zip(actual, wanted)])
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """(header line, files) for every distinct header; one row per file reaches the driver."""
-    first = (spark.read.text(path)
-             .select("value", F.col("_metadata.file_path").alias("file"),
-                     F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"))
-             .groupBy("file").agg(F.min_by("value", "place").alias("header")))
-    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    return [(r["header"], r["files"]) for r in groups.orderBy("header").collect()]
+def files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """(header line, files) for every distinct header, empty files left out.
+
+    One task a file reads its first block and stops at the first line. File
+    names and headers reach the driver, rows do not.
+    """
+    files = sorted(unquote(f) for f in spark.read.text(path).inputFiles())
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        first_lines = pool.map(inheritable_thread_target(spark)(lambda f: spark.read.text(f).first()), files)
+        groups: dict[str, list[str]] = {}
+        for file, line in zip(files, first_lines):
+            if line:
+                groups.setdefault(line["value"], []).append(file)
+    return sorted(groups.items())
 
 
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +105,7 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     name) and ``src_line`` (its 1-based data line), whatever the splits.
     """
     parts = []
-    for _, files in _files_by_header(spark, path):
+    for _, files in files_by_header(spark, path):
         raw = (spark.read.option("header", True).option("inferSchema", False)
                .option("mode", "FAILFAST").csv(files))
         parts.append(bind_job_columns(raw, keep_lineage=False).select(

@@ -14,7 +14,7 @@ from runway.plans.current import current_flights, merge_flight_batch
 from runway.plans.dimensions import airline_dim, cancel_dim, cancellation_items
 from runway.plans.fact import clean_rows, fact_dim, has_delay_groups
 from runway.queries import flights, warehouse
-from runway.sources.landed import bind_job_columns, read_landed_csv, read_landed_rows
+from runway.sources.landed import bind_job_columns, files_by_header, read_landed_csv, read_landed_rows
 from tests.oracle import rows_of_spark
 
 
@@ -242,3 +242,24 @@ def test_only_the_first_parentheses_of_the_cancellation_line_count(spark):
     assert [tuple(r) for r in cancellation_items(spark, lines).collect()] == [(0, "")]
     with pytest.raises(Exception, match="without a colon"):
         cancel_dim(spark, lines).collect()
+
+
+def test_headers_are_found_in_the_first_block_of_each_file(spark, tmp_path):
+    for name, header in (("a 1.csv", "x,y"), ("b.csv", "y,x"), ("c%20.csv", "x,y")):
+        (tmp_path / name).write_text(header + "\n" + "1,2\n" * 20_000)
+    (tmp_path / "empty.csv").write_text("")
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    context.setJobGroup(group, "headers")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+        found = files_by_header(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [(h, [os.path.basename(f) for f in files]) for h, files in found] == [
+        ("x,y", ["a 1.csv", "c%20.csv"]), ("y,x", ["b.csv"])]
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert sum(tracker.getStageInfo(s).numTasks for s in stages) == 3
