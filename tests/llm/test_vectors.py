@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 
 from runway.llm import pivots
@@ -50,3 +52,32 @@ def test_a_dense_group_keeps_its_links(spark):
 def test_an_empty_table_has_no_links(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert pivots.link_vectors(empty).count() == 0
+
+
+def test_nearest_knowntake_little_memory():
+    """Ten thousand vectors and as many pivots have cosines of 800 MB together."""
+    pick = np.random.default_rng(8)
+    vectors, known = pick.integers(-2, 3, size=(10_000, 4)).astype(float), pick.normal(size=(10_000, 4))
+    known[5_000:] = known[:5_000]
+    tracemalloc.start()
+    near = pivots.nearest_pivots(vectors, known, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+    for i in range(0, 10_000, 500):
+        assert near[i].tolist() == np.argsort(-(vectors[i:i + 1] @ known.T)[0], kind="stable")[:5].tolist()
+
+
+def test_shared_knowntake_little_memory():
+    """A table of 8,000 rows by 16,000 pivots would have 500 MB."""
+    near = np.random.default_rng(9).integers(0, 16_000, size=(8_000, 12))
+    near[:, 0] = 7_000
+    rows, others = np.arange(64), np.arange(8_000)
+    tracemalloc.start()
+    times, before = pivots._shares(near, rows, others, 7_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+    for a, b in ((0, 1), (3, 4_000), (63, 7_999), (5, 77)):
+        both = set(near[a]) & set(near[b])
+        assert times[a, b] == len(both) and before[a, b] == (min(both) < 7_000)
