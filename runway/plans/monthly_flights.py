@@ -1,6 +1,8 @@
-"""Current flights stored by month, updated one delivered file at a time.
+"""Current flights stored by month, updated with newly delivered files.
 
-A load writes only the months that its file has flights for, each as a new
+A load takes in all files delivered since the last one, as if they came one
+after another in byte order of their names, and tells what each changed. It
+writes only the months that its files have flights for, each once, as a new
 folder ``flights/run=N/month_start=M``; all other months keep the files they
 have. The ledger entry written last commits the load and names its months, so
 readers find each month in the latest committed run that wrote it, and a load
@@ -9,13 +11,14 @@ that stopped midway is done again from unchanged input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runway.functions.dates import month_start
 from runway.operators.latest import latest_per_key
-from runway.plans.current import CURRENT_COLUMNS, FLIGHT_KEY, current_flights
+from runway.plans.current import CURRENT_COLUMNS, FLIGHT_KEY, current_flights, keyed_versions
 from runway.sources import ledger
+from runway.sources.landed import LINEAGE_COLUMNS
 from runway.sources.sinks import checkpoint_dir
 
 # The runs that first stored a flight and that last changed it.
@@ -23,16 +26,14 @@ RUN_COLUMNS = ["added_in", "changed_in"]
 _VALUES = [c for c in CURRENT_COLUMNS if c not in [*FLIGHT_KEY, "versions"]]
 
 
-def _loaded(spark: SparkSession, state_dir: str, src_file: str | None = None) -> tuple[int, bool, dict]:
-    """The last run, whether ``src_file`` was loaded, and where each stored month is (one entry per month)."""
+def _stored_months(spark: SparkSession, state_dir: str) -> dict:
+    """Where each stored month is: the folder of the latest run that wrote it."""
     loads = ledger.read_ledger(spark, state_dir)
     if loads is None:
-        return 0, False, {}
-    months = loads.select("run", F.col("src_file").eqNullSafe(F.lit(src_file)).alias("same"),
-                          F.explode_outer("months.month_start").alias("month"))
-    latest = months.groupBy("month").agg(F.max("run").alias("run"), F.max("same").alias("same")).collect()
-    paths = {r.month: f"{state_dir}/flights/run={r.run}/month_start={r.month}" for r in latest if r.month}
-    return max(r.run for r in latest), any(r.same for r in latest), paths
+        return {}
+    months = loads.select("run", F.explode("months.month_start").alias("month"))
+    latest = months.groupBy("month").agg(F.max("run").alias("run")).collect()
+    return {r.month: f"{state_dir}/flights/run={r.run}/month_start={r.month}" for r in latest}
 
 
 def _read(spark: SparkSession, state_dir: str, paths: list[str]) -> DataFrame:
@@ -40,19 +41,29 @@ def _read(spark: SparkSession, state_dir: str, paths: list[str]) -> DataFrame:
     return stored.select(*CURRENT_COLUMNS, *RUN_COLUMNS)
 
 
-def _commit(spark: SparkSession, flights: DataFrame, files: DataFrame, state_dir: str, run: int) -> None:
-    """Write the months of ``flights`` and record them with the files they come from."""
+def _write(flights: DataFrame, state_dir: str, run: int) -> DataFrame:
+    """Write the months of ``flights`` and return them read back."""
     folder = f"{state_dir}/flights/run={run}"
     # Rebalancing gives each month few files and splits the large ones.
     (flights.withColumn("month_start", month_start(F.col("Flight_date"))).hint("rebalance", "month_start")
      .write.mode("overwrite").partitionBy("month_start").parquet(folder))
-    changed = F.col("changed_in") == run
+    return flights.sparkSession.read.parquet(folder)
+
+
+def _changes(written: DataFrame, run: int) -> DataFrame:
+    """What each file of the run changed: (src_file, months), a struct for each month it has flights for."""
     added = F.col("added_in") == run
-    months = spark.read.parquet(folder).groupBy("month_start").agg(
-        F.count_if(changed & added).alias("inserted"), F.count_if(changed & ~added).alias("replaced"),
-        F.count(F.lit(1)).alias("flights"))
-    listed = months.agg(F.collect_list(F.struct(*months.columns))).scalar()
-    ledger.commit(files.withColumn("months", listed), state_dir, run)
+    before = written.groupBy("month_start").agg(F.count_if(~added).alias("before"))
+    by_file = (written.where(F.col("changed_in") == run)
+               .select("month_start", added.alias("added"), F.posexplode("loaded_from").alias("place", "src_file"))
+               .groupBy("month_start", "src_file").agg(
+                   F.count_if(F.col("added") & (F.col("place") == 0)).alias("inserted"),
+                   F.count(F.lit(1)).alias("loaded")))
+    so_far = Window.partitionBy("month_start").orderBy("src_file").rowsBetween(Window.unboundedPreceding, 0)
+    months = by_file.join(before, "month_start").select(
+        "src_file", F.struct("month_start", "inserted", (F.col("loaded") - F.col("inserted")).alias("replaced"),
+                             (F.col("before") + F.sum("inserted").over(so_far)).alias("flights")).alias("month"))
+    return months.groupBy("src_file").agg(F.collect_list("month").alias("months"))
 
 
 def store_by_month(spark: SparkSession, rows: DataFrame, state_dir: str) -> int:
@@ -62,46 +73,60 @@ def store_by_month(spark: SparkSession, rows: DataFrame, state_dir: str) -> int:
     nothing to begin with, which is an error.
     """
     flights = current_flights(rows, whole=True).drop("src_line").withColumns({c: F.lit(1) for c in RUN_COLUMNS})
-    _commit(spark, flights, rows.select("src_file").distinct(), state_dir, 1)
+    stored = F.count(F.lit(1))
+    months = _write(flights, state_dir, 1).groupBy("month_start").agg(
+        stored.alias("inserted"), F.lit(0).cast("long").alias("replaced"), stored.alias("flights"))
+    listed = months.agg(F.collect_list(F.struct(*months.columns))).scalar()
+    ledger.commit(rows.select("src_file").distinct().withColumn("months", listed), state_dir, 1)
     return 1
 
 
-def load_file(spark: SparkSession, rows: DataFrame, src_file: str, state_dir: str) -> int:
-    """Merge one newly delivered file; return the run number, 0 if the file was loaded before.
+def load_files(spark: SparkSession, rows: DataFrame, files: DataFrame, state_dir: str) -> int:
+    """Merge the newly delivered ``files`` (src_file); return the run number, 0 if all were loaded before.
 
     ``rows`` has the job fields with ``src_file`` and ``src_line``; only those
-    of the file count. It is newer than all that is stored, and within it the
-    larger line is. A row with a NULL in the flight key is ignored; one whose
-    date does not parse fails the load and leaves the table as it was.
+    of new files count. A file is newer than all that is stored and than the
+    files before it in byte order, and within it the larger line is. A row with
+    a NULL in the flight key is ignored; one whose date does not parse fails
+    the load and leaves the table as it was.
     """
-    last, before, stored = _loaded(spark, state_dir, src_file)
-    if before:
+    checkpoint_dir(spark)
+    new = ledger.rows_of_new_files(spark, files.select("src_file").distinct(), state_dir).checkpoint()
+    if new.isEmpty():
         return 0
-    run = last + 1
-    fresh = rows.where(F.col("src_file") == src_file)
+    run = ledger.last_run(spark, state_dir) + 1
+    fresh = rows.join(F.broadcast(new), "src_file", "left_semi")
     if "loaded_at" not in fresh.columns:
         fresh = fresh.withColumn("loaded_at", F.lit(None).cast("timestamp"))
-    files = spark.range(1).select(F.lit(src_file).alias("src_file"))
-    checkpoint_dir(spark)
-    incoming = (current_flights(fresh, whole=True).drop("src_line")
-                .withColumns({c: F.lit(run) for c in RUN_COLUMNS}).checkpoint())
+    incoming = latest_per_key(
+        keyed_versions(fresh).repartition(*FLIGHT_KEY), FLIGHT_KEY, _VALUES, order=LINEAGE_COLUMNS, extra_aggs=[
+            F.count_distinct(*LINEAGE_COLUMNS).alias("versions"),
+            F.array_sort(F.collect_set("src_file")).alias("loaded_from")])
+    incoming = incoming.withColumns({c: F.lit(run) for c in RUN_COLUMNS}).checkpoint()
     touched = {r[0] for r in incoming.select(month_start(F.col("Flight_date"))).distinct().collect()}
+    nothing = F.expr("CAST(array() AS array<struct<month_start:date,inserted:bigint,replaced:bigint,flights:bigint>>)")
     if not touched:
-        ledger.commit(files.withColumn("months", F.expr(
-            "CAST(array() AS array<struct<month_start:date,inserted:bigint,replaced:bigint,flights:bigint>>)")),
-            state_dir, run)
+        ledger.commit(new.withColumn("months", nothing), state_dir, run)
         return run
-    paths = [path for month, path in stored.items() if month in touched]
-    both = _read(spark, state_dir, paths).unionByName(incoming) if paths else incoming
-    merged = latest_per_key(both, FLIGHT_KEY, [*_VALUES, "changed_in"], order=["changed_in"], extra_aggs=[
-        F.sum("versions").alias("versions"), F.min("added_in").alias("added_in")])
-    _commit(spark, merged, files, state_dir, run)
+    paths = [path for month, path in _stored_months(spark, state_dir).items() if month in touched]
+    both = _read(spark, state_dir, paths).unionByName(incoming, allowMissingColumns=True) if paths else incoming
+    merged = latest_per_key(
+        both.repartition(*FLIGHT_KEY), FLIGHT_KEY, [*_VALUES, "changed_in", "loaded_from"], order=["changed_in"],
+        extra_aggs=[F.sum("versions").alias("versions"), F.min("added_in").alias("added_in")])
+    changes = _changes(_write(merged, state_dir, run), run)
+    ledger.commit(new.join(changes, "src_file", "left").select(
+        "src_file", F.coalesce("months", nothing).alias("months")), state_dir, run)
     return run
 
 
+def load_file(spark: SparkSession, rows: DataFrame, src_file: str, state_dir: str) -> int:
+    """Merge one newly delivered file, see :func:`load_files`."""
+    return load_files(spark, rows, spark.range(1).select(F.lit(src_file).alias("src_file")), state_dir)
+
+
 def stored_flights(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current flights of all months."""
-    return _read(spark, state_dir, list(_loaded(spark, state_dir)[2].values())).select(*CURRENT_COLUMNS)
+    return _read(spark, state_dir, list(_stored_months(spark, state_dir).values())).select(*CURRENT_COLUMNS)
 
 
 def load_report(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -67,8 +67,7 @@ def csv_files_into_monthly_flights(spark: SparkSession, data_dir: str) -> DataFr
     state = sinks.shared_work_dir(spark, "monthly-flights")
     first = monthly_flights.store_by_month(spark, landed.read_landed_rows(spark, data_dir), state)
     lines = landed.read_table(spark, data_dir, "raw_csv_lines")
-    for name, in lines.select("src_file").distinct().orderBy("src_file").collect():
-        monthly_flights.load_file(spark, csv_lines.flight_rows(lines.where(lines.src_file == name)), name, state)
+    monthly_flights.load_files(spark, csv_lines.flight_rows(lines), lines.select("src_file"), state)
     return monthly_flights.load_report(spark, state).where(f"run > {first}").drop("run")
 
 

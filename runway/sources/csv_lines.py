@@ -40,4 +40,4 @@ def flight_rows(lines: DataFrame) -> DataFrame:
     data = once.where("line_no > 1").select("src_file", "line_no", split_fields(F.col("line")).alias("fields"))
     bound = [F.nullif(F.get("fields", (F.array_position("names", c.lower()) - 1).cast("int")), F.lit("")).alias(c)
              for c in JOB_COLUMNS]
-    return data.join(headers, "src_file").select(*bound, "src_file", (F.col("line_no") - 1).alias("src_line"))
+    return data.join(F.broadcast(headers), "src_file").select(*bound, "src_file", (F.col("line_no") - 1).alias("src_line"))

@@ -99,3 +99,24 @@ def test_airport_versions_do_not_depend_on_the_batches(spark, small_dir, tmp_pat
     stored = merges.stored_table(spark, str(tmp_path)).select(*whole.columns)
     assert stored.where("version > 2").count() > 5
     assert stored.count() == whole.count() and set(stored.collect()) == set(whole.collect())
+
+
+def test_files_loaded_together_change_what_they_would_one_by_one(spark, tmp_path):
+    together, single = str(tmp_path / "together"), str(tmp_path / "single")
+    # (file, line, flight number, date), made up for the test.
+    lines = [("b.csv", 1, "1", "2/1/2020"), ("b.csv", 2, "2", "2/2/2020"), ("b.csv", 3, "2", "02/02/2020"),
+             ("c.csv", 1, "2", "2/2/2020"), ("c.csv", 2, "3", "3/1/2020"), ("d.csv", 1, "3", "3/1/2020"),
+             ("d.csv", 2, "4", "2/9/2020")]
+    columns = ["src_file", "src_line", "MKT_CARRIER_FL_NUM", "FL_DATE"]
+    base = made_up_rows(spark)
+    rows = (spark.createDataFrame(lines, columns).join(base.drop(*columns)).select(*base.columns)).checkpoint()
+    for state in (together, single):
+        monthly_flights.store_by_month(spark, base, state)
+    assert [monthly_flights.load_files(spark, rows, rows.select("src_file"), together) for _ in range(2)] == [2, 0]
+    assert [monthly_flights.load_file(spark, rows, f, single) for f in ("b.csv", "c.csv", "d.csv")] == [2, 3, 4]
+    want = {("b.csv", "2020-02-01", 1, 1, 2), ("c.csv", "2020-02-01", 0, 1, 2), ("c.csv", "2020-03-01", 1, 0, 1),
+            ("d.csv", "2020-02-01", 1, 0, 3), ("d.csv", "2020-03-01", 0, 1, 1)}
+    for state in (together, single):
+        report = monthly_flights.load_report(spark, state).where("run > 1").drop("run")
+        assert {(r[0], str(r[1]), *r[2:]) for r in report.collect()} == want
+    assert by_key(monthly_flights.stored_flights(spark, together)) == by_key(monthly_flights.stored_flights(spark, single))
