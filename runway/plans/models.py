@@ -126,14 +126,16 @@ def airport_delay_clusters(current: DataFrame, k: int = 4, seed: int = 7) -> Dat
     Each airport is described by 30 rates (24 hours, 6 months; missing cells
     take the airport's overall rate) and clustered with k-means.
     """
+    # Fitting reads the profiles several times, so the flights are counted once and the counts stored.
+    checkpoint_dir(current.sparkSession)
     dep = (current.where(F.col("DEP_delay_group").isNotNull())
-           .select("Origin", clock_hour(F.col("CRS_DEP_time")).alias("hour"),
-                   F.month("Flight_date").alias("month"),
-                   (F.col("DEP_delay_group") >= 1).cast("double").alias("late")))
-    overall = dep.groupBy("Origin").agg(F.count(F.lit(1)).alias("departures"),
-                                        F.avg("late").alias("delay_rate"))
-    by_hour = dep.groupBy("Origin").pivot("hour", list(range(24))).agg(F.avg("late"))
-    by_month = dep.groupBy("Origin").pivot("month", list(range(1, 7))).agg(F.avg("late"))
+           .groupBy("Origin", clock_hour(F.col("CRS_DEP_time")).alias("hour"), F.month("Flight_date").alias("month"))
+           .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col("DEP_delay_group") >= 1).alias("late"))
+           .checkpoint())
+    rate = F.sum("late") / F.sum("flights")
+    overall = dep.groupBy("Origin").agg(F.sum("flights").alias("departures"), rate.alias("delay_rate"))
+    by_hour = dep.groupBy("Origin").pivot("hour", list(range(24))).agg(rate)
+    by_month = dep.groupBy("Origin").pivot("month", list(range(1, 7))).agg(rate)
     hour_cols = [F.coalesce(F.col(f"`{h}`"), F.col("delay_rate")).alias(f"h{h}")
                  for h in range(24)]
     month_cols = [F.coalesce(F.col(f"`{m}`"), F.col("delay_rate")).alias(f"m{m}")
@@ -144,7 +146,8 @@ def airport_delay_clusters(current: DataFrame, k: int = 4, seed: int = 7) -> Dat
                .select("Origin", "departures", "delay_rate", *[f"h{h}" for h in range(24)],
                        *month_cols))
     names = [f"h{h}" for h in range(24)] + [f"m{m}" for m in range(1, 7)]
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(profile)
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(
+        profile.orderBy("Origin").checkpoint())
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select(
         F.col("Origin").alias("airport"), F.col("cluster").cast("int").alias("cluster"),

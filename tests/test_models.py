@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runway.plans.current import current_flights
-from runway.plans.models import area_under_roc, store_scores
+from runway.plans.models import airport_delay_clusters, area_under_roc, store_scores
 from runway.queries import models
 from runway.sources.landed import read_landed_rows
 
@@ -49,3 +49,18 @@ def test_airport_delay_clusters_cover_every_origin(spark, mid_dir, current):
     origins = current.where("DEP_delay_group is not null").select("Origin").distinct().collect()
     assert sorted(r.airport for r in rows) == sorted(o.Origin for o in origins)
     assert {r["cluster"] for r in rows} == set(range(4))
+
+
+def test_airport_delay_clusters_read_the_flights_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(group):
+        read.add(1)
+        return group
+
+    flights = spark.range(400).select(
+        F.concat(F.lit("A"), F.col("id") % 8).alias("Origin"), F.lit("09:00").alias("CRS_DEP_time"),
+        F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") % 150).cast("int")).alias("Flight_date"),
+        F.udf(seen, "int").asNondeterministic()((F.col("id") % 3).cast("int")).alias("DEP_delay_group"))
+    assert airport_delay_clusters(flights).count() == 8
+    assert read.value == 400
