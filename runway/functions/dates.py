@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def try_parse_us_date(c: Column) -> Column:
@@ -14,7 +14,7 @@ def try_parse_us_date(c: Column) -> Column:
     Impossible dates such as 2/30/2020 give NULL.
     """
     def part(i: int) -> Column:
-        return F.regexp_extract(c, US_DATE_PATTERN, i).try_cast("int")
+        return F.split_part(c, F.lit("/"), F.lit(i)).try_cast("int")
 
     ts = F.try_make_timestamp_ntz(part(3), part(1), part(2), F.lit(0), F.lit(0), F.lit(0))
     return F.when(c.rlike(US_DATE_PATTERN), ts.cast("date"))
@@ -22,9 +22,8 @@ def try_parse_us_date(c: Column) -> Column:
 
 def parse_us_date(c: Column) -> Column:
     """Like :func:`try_parse_us_date`, but malformed or NULL text fails the job."""
-    parsed = try_parse_us_date(c)
     message = F.concat(F.lit("unparseable flight date: "), F.coalesce(c, F.lit("NULL")))
-    return F.when(parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+    return F.coalesce(try_parse_us_date(c), F.raise_error(message).cast("date"))
 
 
 def month_start(d: Column) -> Column:

@@ -16,8 +16,7 @@ def lenient_int(c: Column) -> Column:
     value outside the int range gives NULL; it never fails, whatever the
     session's ANSI setting.
     """
-    digits = F.regexp_extract(c, LENIENT_INT_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    return F.regexp_extract(c, LENIENT_INT_PATTERN, 1).try_cast("int")
 
 
 def fixed_width_bucket(c: Column, width: int = 250) -> Column:

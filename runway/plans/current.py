@@ -5,8 +5,8 @@ identified by (Flight_date, C_airline, Flight_num, Origin) after cleaning, so
 '1/5/2020' and '01/05/2020' are one flight. Rows with a NULL in the key are
 ignored; a row whose date does not parse fails the job.
 
-The merge is a single map-side-combined aggregate (see
-:mod:`runway.operators.latest`). Merging batches of landed files one after
+The merge is a single aggregate (see :mod:`runway.operators.latest`) over rows
+dealt by flight key, as few flights have more than two versions. Merging batches of landed files one after
 another gives the same table, because the winner of a union is the winner of
 the winners, and the version count adds up over disjoint files.
 """
@@ -42,7 +42,8 @@ def current_flights(rows: DataFrame, raw: list[str] | None = None, whole: bool =
     Output: :data:`CURRENT_COLUMNS`, then ``src_line`` and the ``raw`` columns.
     Set ``whole`` where most of them are read.
     """
-    versions = keyed_versions(rows, raw)
+    # Dealt by key once, the rows need no second shuffle to count distinct lines.
+    versions = keyed_versions(rows, raw).repartition(*FLIGHT_KEY)
     raw_values = [c for c in (raw or []) if c not in LANDING_ORDER]
     values = _VALUE_COLUMNS + LANDING_ORDER + raw_values
     count = F.count_distinct("src_file", "src_line").alias("versions")
