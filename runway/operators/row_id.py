@@ -4,18 +4,16 @@
 scale that task is the whole job, so this operator numbers rows with a
 two-level prefix sum instead:
 
-1. A *group* is the set of rows that share all order columns: copies, so any
-   order among them is right. Groups are keyed by stored columns alone, never
-   by where a row happens to lie, because both halves of the plan must see the
-   same groups however adaptive execution partitions them.
-2. Rows are numbered inside their group, and the narrow table of group sizes
-   is aggregated map-side.
-3. Group sizes are summed per *block* (the leading order columns plus the
-   last one divided by ``block_size``); a running total over the small block
-   table gives each block's first id, and a running total inside each block
-   (at most ``block_size`` lines) gives each group's first id.
-4. The group offsets are joined back to the rows on the group key, which
-   the rows are already partitioned by, so only the narrow side shuffles.
+1. Rows are counted per *block*: the leading order columns plus the last one
+   divided by ``block_size``. The counts are combined map-side, and a running
+   total over the small block table gives each block's first id.
+2. Every block is sorted and numbered by itself, which is the only time that
+   whole rows move. Its first id is joined on the block, by which the rows
+   already lie.
+
+Blocks are keyed by stored columns alone, never by where a row happens to lie,
+because both steps must see the same blocks however adaptive execution
+partitions them.
 
 The ids depend only on the order columns, never on file splitting or
 partition counts.
@@ -32,7 +30,7 @@ def sequential_row_id(
     order_by: list[str],
     id_col: str = "row_id",
     start: int = 0,
-    block_size: int = 1 << 20,
+    block_size: int = 1 << 16,
 ) -> DataFrame:
     """Add ``id_col``: the row's 0-based position (plus ``start``) in ``order_by`` order.
 
@@ -43,35 +41,17 @@ def sequential_row_id(
     if not order_by:
         raise ValueError("order_by needs at least one column")
     *leading, last = order_by
-    tagged = df.withColumn("_rid_key", F.struct(*[F.col(c) for c in order_by]))
-
-    # Position of each row among its copies.
-    ranked = tagged.withColumn(
-        "_rid_copy", F.row_number().over(Window.partitionBy("_rid_key").orderBy("_rid_key")))
-
-    # Narrow table of group sizes, aggregated map-side.
-    block = F.struct(*[F.col(f"_rid_key.{c}") for c in leading],
-                     F.floor(F.col(f"_rid_key.{last}") / block_size).alias("_blk"))
-    groups = (tagged.groupBy("_rid_key").agg(F.count(F.lit(1)).alias("_rid_n"))
-              .withColumn("_rid_block", block))
+    block = F.struct(*leading, F.floor(F.col(last) / block_size).alias("_blk"))
+    tagged = df.withColumn("_rid_block", block)
 
     # First id of every block: a running total over the small block table.
-    blocks = groups.groupBy("_rid_block").agg(F.sum("_rid_n").alias("_rid_block_n"))
+    blocks = tagged.groupBy("_rid_block").agg(F.count(F.lit(1)).alias("_rid_n"))
     running = Window.orderBy("_rid_block").rowsBetween(Window.unboundedPreceding, 0)
     blocks = blocks.select(
-        "_rid_block",
-        (F.sum("_rid_block_n").over(running) - F.col("_rid_block_n")).alias("_rid_block_start"))
-
-    # First id of every group: block start plus a running total inside the block.
-    in_block = (Window.partitionBy("_rid_block").orderBy("_rid_key")
-                .rowsBetween(Window.unboundedPreceding, 0))
-    offsets = (groups.join(blocks, "_rid_block")
-               .select("_rid_key",
-                       (F.col("_rid_block_start") + F.sum("_rid_n").over(in_block)
-                        - F.col("_rid_n")).alias("_rid_offset")))
+        "_rid_block", (F.sum("_rid_n").over(running) - F.col("_rid_n")).alias("_rid_start"))
 
-    numbered = ranked.join(offsets, "_rid_key")
+    in_block = Window.partitionBy("_rid_block").orderBy(*order_by)
+    numbered = tagged.withColumn("_rid_place", F.row_number().over(in_block)).join(blocks, "_rid_block")
     return (numbered
-            .withColumn(id_col, (F.lit(start) + F.col("_rid_offset") + F.col("_rid_copy") - 1)
-                        .cast("bigint"))
-            .drop("_rid_key", "_rid_copy", "_rid_offset"))
+            .withColumn(id_col, (F.lit(start) + F.col("_rid_start") + F.col("_rid_place") - 1).cast("bigint"))
+            .drop("_rid_block", "_rid_place", "_rid_start"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from runway.operators.row_id import sequential_row_id
 from runway.plans.current import current_flights
 from tests.test_history import made_up_rows
 
@@ -14,3 +15,9 @@ def shuffles(df, capsys) -> int:
 
 def test_current_flights_are_shuffled_once(spark, capsys):
     assert shuffles(current_flights(made_up_rows(spark), whole=True), capsys) == 1
+
+
+def test_numbering_shuffles_rows_once(spark, capsys):
+    """The other three shuffles move one row a block."""
+    rows = made_up_rows(spark)
+    assert shuffles(sequential_row_id(rows, ["src_file", "src_line"]), capsys) <= 4
