@@ -189,6 +189,25 @@ def test_copies_leave_the_lexicon_as_it_is(spark):
     assert lexicon(texts + 100 * texts[:1]) == lexicon(texts) != set()
 
 
+def shuffled_bytes(node) -> int:
+    """Bytes that the exchanges of an executed plan were given."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(node.executedPlan())
+    if "QueryStage" in node.nodeName():
+        return shuffled_bytes(node.plan())
+    own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_rare_terms_are_not_shuffled_to_drop_copies(spark):
+    texts = [" ".join([f"common{i % 20}", *(f"rare{i}x{j}" for j in range(100))]) for i in range(400)]
+    found = imatch.lexicon(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert found.count() == 20
+    found.collect()
+    all_terms = 8 * 101 * len(texts)
+    assert 0 < shuffled_bytes(found._jdf.queryExecution().executedPlan()) < all_terms / 3
+
+
 def test_next_document_runs_in_descending_order_and_wraps(unique_docs):
     rows = imatch.with_next(unique_docs.select("doc_id", unique_docs.doc_id.alias("own")), ["own"], 4).collect()
     ids = sorted((r.doc_id for r in rows), reverse=True)
