@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
+from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 import xxhash
@@ -68,6 +72,39 @@ def test_byte_strings_that_occur_elsewhere_go(docs):
     assert sorted(got) == sorted(want)
 
 
+def test_strings_around_a_gram_are_found_up_to_every_edge():
+    """Parts made up of few different bytes, zeros among them, so that many agree by chance."""
+    pick, width = random.Random(2), 9
+    text = lambda n: bytes(pick.choices(b"\0\0\0a", k=n))
+    befores, afters = [text(pick.randint(0, 8)) for _ in range(400)], [text(pick.randint(0, 5)) for _ in range(400)]
+    parts = [before + b"gram" + after for before, after in zip(befores, afters)]
+    gram_at, buckets = np.array([len(b) for b in befores]), np.arange(400) // 40
+    strings = {(i, at): (buckets[i], gram_at[i] - at, part[at:at + width])
+               for i, part in enumerate(parts) for at in range(min(len(part) - width, gram_at[i]) + 1)}
+    times = Counter(strings.values())
+    rows, places = suffixes.repeated_starts(parts, gram_at, buckets, width)
+    want = [place for place, string in strings.items() if times[string] > 1]
+    assert list(zip(rows.tolist(), places.tolist())) == want
+    assert 0 < len(want) < len(strings)
+
+
+def test_comparing_suffixes_costs_no_more_than_finding_them():
+    """Suffixes made up in pairs that share a gram and little else."""
+    pick, n = random.Random(4), 3_000
+    parts = [pick.randbytes(280) + b"%032d" % (i // 2) + pick.randbytes(270) for i in range(n)]
+    rows = pd.DataFrame({"bucket": np.arange(n) // 2, "size": 582, "places": 1, "doc_id": np.arange(n),
+                         "text_hash": 0, "start": 0, "gram_at": 280, "bytes": parts})
+
+    def seconds(work) -> float:
+        begin = time.process_time()
+        work()
+        return time.process_time() - begin
+
+    find = min(seconds(lambda: [suffixes._byte_runs(part, 400) for part in parts]) for _ in range(3))
+    compare = min(seconds(lambda: list(suffixes._refine(400)(iter([rows])))) for _ in range(3))
+    assert compare < find
+
+
 def test_simhash_groups_equal_those_of_all_pairs(spark):
     pick = random.Random(3)
     prints = [pick.getrandbits(64) for _ in range(150)]
