@@ -23,6 +23,7 @@ from runway.sources.sinks import checkpoint_dir
 
 # The runs that first stored a flight and that last changed it.
 RUN_COLUMNS = ["added_in", "changed_in"]
+MONTH_KEY = ["month_start", *FLIGHT_KEY]
 _VALUES = [c for c in CURRENT_COLUMNS if c not in [*FLIGHT_KEY, "versions"]]
 
 
@@ -41,12 +42,25 @@ def _read(spark: SparkSession, state_dir: str, paths: list[str]) -> DataFrame:
     return stored.select(*CURRENT_COLUMNS, *RUN_COLUMNS)
 
 
+def _with_month(flights: DataFrame) -> DataFrame:
+    return flights.withColumn("month_start", month_start(F.col("Flight_date")))
+
+
+def merge_changes(flights: DataFrame) -> DataFrame:
+    """One row per flight of stored and incoming ``flights``, ready to be written by month.
+
+    Rows are shuffled once, in ranges of month and flight key: a partition
+    then has few months, sorted, and each month gets few files.
+    """
+    return latest_per_key(
+        _with_month(flights).repartitionByRange(*MONTH_KEY), MONTH_KEY, [*_VALUES, "changed_in", "loaded_from"],
+        order=["changed_in"], extra_aggs=[F.sum("versions").alias("versions"), F.min("added_in").alias("added_in")])
+
+
 def _write(flights: DataFrame, state_dir: str, run: int) -> DataFrame:
-    """Write the months of ``flights`` and return them read back."""
+    """Write ``flights`` by ``month_start`` and return them read back."""
     folder = f"{state_dir}/flights/run={run}"
-    # Rebalancing gives each month few files and splits the large ones.
-    (flights.withColumn("month_start", month_start(F.col("Flight_date"))).hint("rebalance", "month_start")
-     .write.mode("overwrite").partitionBy("month_start").parquet(folder))
+    flights.write.mode("overwrite").partitionBy("month_start").parquet(folder)
     return flights.sparkSession.read.parquet(folder)
 
 
@@ -74,7 +88,8 @@ def store_by_month(spark: SparkSession, rows: DataFrame, state_dir: str) -> int:
     """
     flights = current_flights(rows, whole=True).drop("src_line").withColumns({c: F.lit(1) for c in RUN_COLUMNS})
     stored = F.count(F.lit(1))
-    months = _write(flights, state_dir, 1).groupBy("month_start").agg(
+    # Rebalancing gives each month few files and splits the large ones.
+    months = _write(_with_month(flights).hint("rebalance", "month_start"), state_dir, 1).groupBy("month_start").agg(
         stored.alias("inserted"), F.lit(0).cast("long").alias("replaced"), stored.alias("flights"))
     listed = months.agg(F.collect_list(F.struct(*months.columns))).scalar()
     ledger.commit(rows.select("src_file").distinct().withColumn("months", listed), state_dir, 1)
@@ -110,10 +125,7 @@ def load_files(spark: SparkSession, rows: DataFrame, files: DataFrame, state_dir
         return run
     paths = [path for month, path in _stored_months(spark, state_dir).items() if month in touched]
     both = _read(spark, state_dir, paths).unionByName(incoming, allowMissingColumns=True) if paths else incoming
-    merged = latest_per_key(
-        both.repartition(*FLIGHT_KEY), FLIGHT_KEY, [*_VALUES, "changed_in", "loaded_from"], order=["changed_in"],
-        extra_aggs=[F.sum("versions").alias("versions"), F.min("added_in").alias("added_in")])
-    changes = _changes(_write(merged, state_dir, run), run)
+    changes = _changes(_write(merge_changes(both), state_dir, run), run)
     ledger.commit(new.join(changes, "src_file", "left").select(
         "src_file", F.coalesce("months", nothing).alias("months")), state_dir, run)
     return run

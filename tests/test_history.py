@@ -120,3 +120,19 @@ def test_files_loaded_together_change_what_they_would_one_by_one(spark, tmp_path
         report = monthly_flights.load_report(spark, state).where("run > 1").drop("run")
         assert {(r[0], str(r[1]), *r[2:]) for r in report.collect()} == want
     assert by_key(monthly_flights.stored_flights(spark, together)) == by_key(monthly_flights.stored_flights(spark, single))
+
+
+def test_a_load_with_repeated_and_empty_rows(spark, tmp_path):
+    """Repeated lines count once, rows without a full key not at all; other fields may be NULL."""
+    state = str(tmp_path)
+    monthly_flights.store_by_month(spark, made_up_rows(spark), state)
+    file = {"src_file": "b.csv", "DEST": None, "CRS_DEP_TIME": None, "DISTANCE": None}
+    restated = made_up_rows(spark, src_line=1, **file)
+    rows = restated.union(restated).union(made_up_rows(spark, src_line=2, ORIGIN=None, **file)).union(
+        made_up_rows(spark, src_line=3, MKT_CARRIER_FL_NUM="x", **file)).union(
+        made_up_rows(spark, src_line=4, FL_DATE="3/1/2020", **file))
+    assert monthly_flights.load_file(spark, rows, "b.csv", state) == 2
+    report = monthly_flights.load_report(spark, state).where("run = 2").drop("run", "src_file").collect()
+    assert {(str(r[0]), *r[1:]) for r in report} == {("2020-02-01", 0, 1, 1), ("2020-03-01", 1, 0, 1)}
+    stored = monthly_flights.stored_flights(spark, state).select("Flight_date", "Dest", "src_file", "versions").collect()
+    assert {(str(r[0]), *r[1:]) for r in stored} == {("2020-02-01", None, "b.csv", 2), ("2020-03-01", None, "b.csv", 1)}

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from runway.operators.row_id import sequential_row_id
 from runway.plans.current import current_flights
+from runway.plans.monthly_flights import merge_changes
 from tests.test_history import made_up_rows
 
 
@@ -21,3 +24,11 @@ def test_numbering_shuffles_rows_once(spark, capsys):
     """The other three shuffles move one row a block."""
     rows = made_up_rows(spark)
     assert shuffles(sequential_row_id(rows, ["src_file", "src_line"]), capsys) <= 4
+
+
+def test_flights_merged_into_their_months_are_shuffled_once(spark, capsys):
+    """The merged rows are written by month as they are."""
+    flights = current_flights(made_up_rows(spark)).withColumns(
+        {"added_in": F.lit(1), "changed_in": F.lit(1), "loaded_from": F.array("src_file")}).checkpoint()
+    merged = merge_changes(flights)
+    assert merged.columns[0] == "month_start" and shuffles(merged, capsys) == 1
