missed_connections: merge the flights once for both sides of the join

Symptom: Each connection joins two flights of one table, and the latest version of every flight was worked out once for each side: two scans, two shuffles of landed rows and two merges.
Evidence: Over 0.10 GB the query wrote and read 469 MB of shuffle data; 289 MB of it were the landed rows, shuffled as 154 and 135 MB because each side reads other columns.
Fix: Write the flown legs (seven narrow columns) to Parquet in the shared work folder and read both sides from there.
Effect: at 1 GB of input CPU 1581 -> 1136 s, shuffle 4.70 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.90 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 12805 -> 9858 s, shuffle 28.35 -> 21.57 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 5.49 GB, longest task 54 -> 41 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1525 -> 1244 s, shuffle 4.69 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.90 GB, longest task 29 -> 37 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from runway.functions.numbers import lenient_int
 from runway.plans.fact import NOT_CANCELLED
 from runway.plans.network import busiest_hub, route_edges
+from runway.sources.sinks import shared_work_dir, sink_parquet
 
 MINUTES_A_DAY = 1440
 # Least and greatest minutes between arrival and departure that make a connection.
@@ -54,7 +55,9 @@ def missed_connections(current_raw: DataFrame) -> DataFrame:
     """
     least, most = CONNECTION_MINUTES
     width = most - least + 1
-    legs = flown_legs(current_raw, "C_airline", "Origin", "Dest")
+    # Stored, as each leg is read twice: as the first flight and as the second.
+    legs = sink_parquet(flown_legs(current_raw, "C_airline", "Origin", "Dest"),
+                        shared_work_dir(current_raw.sparkSession, "flown-legs"))
     second = legs.where(F.col("went_out").isNotNull()).select(
         F.col("C_airline").alias("carrier"), F.col("Origin").alias("airport"), F.col("Dest").alias("onward"),
         F.col("due_out").alias("out_due"), F.col("went_out").alias("out_went"),

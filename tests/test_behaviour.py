@@ -5,17 +5,21 @@ from __future__ import annotations
 import math
 import os
 import uuid
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runway.plans import airports, incremental, merges
+from runway.plans.connections import missed_connections
 from runway.plans.current import current_flights, merge_flight_batch
 from runway.plans.dimensions import airline_dim, cancel_dim, cancellation_items
 from runway.plans.fact import clean_rows, fact_dim, has_delay_groups
 from runway.queries import flights, warehouse
 from runway.sources.landed import bind_job_columns, files_by_header, read_landed_csv, read_landed_rows
 from tests.oracle import rows_of_spark
+from tests.test_history import made_up_rows
 
 
 def test_approx_distinct_tails_within_five_percent(spark, mid_dir):
@@ -263,3 +267,16 @@ def test_headers_are_found_in_the_first_block_of_each_file(spark, tmp_path):
     tracker = context.statusTracker()
     stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
     assert sum(tracker.getStageInfo(s).numTasks for s in stages) == 3
+
+
+def test_connections_of_repeated_and_incomplete_rows(spark):
+    """Flights made up for the test: one arrives at BBB 20 minutes late, the others leave from there."""
+    inbound = made_up_rows(spark, DEP_DELAY="0", ARR_DELAY="20")
+    onward = {"ORIGIN": "BBB", "DEST": "CCC", "CRS_DEP_TIME": "1045", "CRS_ARR_TIME": "1300", "DEP_DELAY": "0", "ARR_DELAY": "0"}
+    differences = [{"CRS_DEP_TIME": "1040"}, {"CRS_DEP_TIME": "1100"}, {"DEP_DELAY": None}, {"CRS_DEP_TIME": None},
+                   {"DEST": None}, {"DEST": "AAA"}, {"CANCELLATION_CODE": "A"}, {"MKT_UNIQUE_CARRIER": "BB"}]
+    outbound = [made_up_rows(spark, **onward | {"MKT_CARRIER_FL_NUM": str(n), "src_line": n} | d)
+                for n, d in enumerate(differences, 2)]
+    rows = reduce(DataFrame.unionByName, [inbound, *outbound, outbound[0]])
+    found = missed_connections(current_flights(rows, ["DEP_DELAY", "ARR_DELAY"])).collect()
+    assert [(r[0], str(r[1]), *r[2:]) for r in found] == [("BBB", "2020-02-01", 2, 1, 0.5)]

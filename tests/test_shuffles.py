@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from runway.operators.row_id import sequential_row_id
+from runway.plans.connections import missed_connections
 from runway.plans.current import current_flights
 from runway.plans.monthly_flights import merge_changes
 from tests.test_history import made_up_rows
@@ -32,3 +33,9 @@ def test_flights_merged_into_their_months_are_shuffled_once(spark, capsys):
         {"added_in": F.lit(1), "changed_in": F.lit(1), "loaded_from": F.array("src_file")}).checkpoint()
     merged = merge_changes(flights)
     assert merged.columns[0] == "month_start" and shuffles(merged, capsys) == 1
+
+
+def test_connections_merge_the_flights_once(spark, capsys):
+    """Both sides of the join read the same stored legs."""
+    rows = made_up_rows(spark, DEP_DELAY="0", ARR_DELAY="0")
+    assert shuffles(missed_connections(current_flights(rows, ["DEP_DELAY", "ARR_DELAY"])), capsys) <= 3
